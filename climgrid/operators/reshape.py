@@ -73,10 +73,11 @@ def grid_to_rows(resolved: DataFrame, variable: str, date) -> DataFrame:
     per_lat = (rows.groupBy("latitude")
                .agg(F.map_from_entries(F.collect_list(
                    F.struct(wrap_longitude("longitude"), F.col(variable)))).alias("cells")))
-    return per_lat.select(
-        (F.array_position(lat_axis, F.col("latitude")) - 1).cast("int").alias("row_index"),
+    with_axes = per_lat.select("latitude", "cells", lat_axis.alias("lat_axis"), lon_axis.alias("lon_axis"))
+    return with_axes.select(
+        (F.array_position("lat_axis", F.col("latitude")) - 1).cast("int").alias("row_index"),
         "latitude",
-        F.transform(lon_axis, lambda lon: F.col("cells")[lon]).alias("values"))
+        F.transform("lon_axis", lambda lon: F.col("cells")[lon]).alias("values"))
 
 
 def longitude_axis(resolved: DataFrame, date) -> DataFrame:

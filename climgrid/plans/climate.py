@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from climgrid.functions.grid import SURFACE_VARIABLES, display_units, month_index, wrap_longitude
 from climgrid.operators import anomaly as A
 from climgrid.operators.resolve import resolve_surface, restrict_landed, surface_zonal_means, year_bounds
-from climgrid.plans.sql import WRAPPED_LONGITUDE_SQL, with_surface
+from climgrid.plans.sql import RESOLVED_PRESSURE_SQL, WRAPPED_LONGITUDE_SQL, with_surface
 from climgrid.sources.tables import surface_landed
 
 FLAGSHIP = dict(variable="t2m", month=1, years=(1998, 2001), base_years=(1995, 1998))
@@ -345,3 +345,39 @@ def approx_anomaly_quantiles_job(spark: SparkSession, folder: str, variable: str
     from climgrid.operators.quality import anomaly_quantiles
     series = A.monthly_anomaly_series(resolved_surface(spark, folder, [variable]), variable, base_years)
     return anomaly_quantiles(series, "anomaly", (0.05, 0.5, 0.95), relative_error=0.001)
+
+
+REQUEST = dict(variables=("t2m", "tp", "t", "z"), levels=(500.0, 850.0), years=(1998, 1999), months=(1, 7))
+
+
+def subset_request_job(spark: SparkSession, folder: str, variables=REQUEST["variables"],
+                       levels=REQUEST["levels"], years=REQUEST["years"],
+                       months=REQUEST["months"]) -> DataFrame:
+    """Select by lists of variables, levels, years and months over surface and pressure data."""
+    from climgrid.functions.grid import PRESSURE_VARIABLES
+    from climgrid.operators.resolve import resolve_pressure
+    from climgrid.operators.subset import subset_request
+    from climgrid.sources.tables import pressure_landed
+    years = [int(y) for y in years]
+    start, end = (dt.date(min(years), 1, 1), dt.date(max(years) + 1, 1, 1)) if years else (None, None)
+    surf = [v for v in SURFACE_VARIABLES if v in variables]
+    pres = [v for v in PRESSURE_VARIABLES if v in variables]
+    surface = resolved_surface(spark, folder, surf, start, end, months) if surf else None
+    pressure = None
+    if pres:
+        landed = restrict_landed(pressure_landed(spark, folder), start, end, months)
+        landed = landed.where(F.col("level").isin([float(x) for x in levels]))
+        pressure = resolve_pressure(landed, tuple(pres))
+    if surface is None and pressure is None:
+        surface = resolved_surface(spark, folder, ["t2m"], dt.date(1979, 1, 1), dt.date(1979, 1, 1))
+    return subset_request(surface, pressure, variables, levels, years, months)
+
+
+# t2m and tp at the surface, t and z at 500 and 850 hPa, January and July of 1998 and 1999.
+SUBSET_REQUEST_SQL = with_surface(
+    "SELECT variable, CAST(NULL AS DOUBLE) AS level, latitude, longitude, date, value FROM surface "
+    "UNPIVOT INCLUDE NULLS (value FOR variable IN (t2m, tp)) "
+    "WHERE year(date) IN (1998, 1999) AND month(date) IN (1, 7) UNION ALL "
+    "SELECT variable, level, latitude, longitude, date, value FROM (" + RESOLVED_PRESSURE_SQL + ") "
+    "UNPIVOT INCLUDE NULLS (value FOR variable IN (t, z)) "
+    "WHERE year(date) IN (1998, 1999) AND month(date) IN (1, 7) AND level IN (500, 850)")

@@ -53,3 +53,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared checkpoint folder for one job's output."""
     root = checkpoint_root(spark)
     return os.path.join(root.rstrip("/"), "climgrid", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def ship_code() -> None:
+    """Send this package's functions to Python workers by value.
+
+    Executor-side Python (``mapInPandas`` and friends) then works whether or
+    not the package is installed on the workers.
+    """
+    from pyspark import cloudpickle
+
+    import climgrid
+    cloudpickle.register_pickle_by_value(climgrid)

@@ -20,7 +20,7 @@ ORIGIN = "country_of_product_or_service_origin"
 DOMESTIC_PREFIX = "UNITED STATES"
 
 
-def _total(amount) -> F.Column:
+def total_of(amount) -> F.Column:
     return F.sum(amount).cast(TOTAL_TYPE)
 
 
@@ -85,14 +85,14 @@ def filter_not_prefix(awards: DataFrame, prefix: str = DOMESTIC_PREFIX) -> DataF
 
 
 def contract_totals(awards: DataFrame) -> DataFrame:
-    return awards.agg(F.count(F.lit(1)).alias("n_contracts"), _total(parse_amount(AMOUNT)).alias("total_obligated"))
+    return awards.agg(F.count(F.lit(1)).alias("n_contracts"), total_of(parse_amount(AMOUNT)).alias("total_obligated"))
 
 
 def _scoped_totals(awards: DataFrame, scopes: list[tuple[str, F.Column]], label: str) -> DataFrame:
     amount = parse_amount(AMOUNT)
     aggs = []
     for i, (_, cond) in enumerate(scopes):
-        aggs += [F.count_if(cond).alias(f"n{i}"), _total(F.when(cond, amount)).alias(f"t{i}")]
+        aggs += [F.count_if(cond).alias(f"n{i}"), total_of(F.when(cond, amount)).alias(f"t{i}")]
     one = awards.agg(*aggs)
     args = ", ".join(f"'{name}', n{i}, t{i}" for i, (name, _) in enumerate(scopes))
     return one.selectExpr(f"stack({len(scopes)}, {args}) AS ({label}, n_contracts, total_obligated)")
@@ -112,7 +112,7 @@ def totals_by_scope(awards: DataFrame, prefix: str = DOMESTIC_PREFIX) -> DataFra
 def origin_totals(awards: DataFrame, prefix: str = DOMESTIC_PREFIX) -> DataFrame:
     """Per origin as written (NULL one group): side, count and total."""
     out = awards.groupBy(F.col(ORIGIN).alias("origin")).agg(
-        F.count(F.lit(1)).alias("n_contracts"), _total(parse_amount(AMOUNT)).alias("total_obligated"))
+        F.count(F.lit(1)).alias("n_contracts"), total_of(parse_amount(AMOUNT)).alias("total_obligated"))
     side = (F.when(F.col("origin").isNull(), F.lit(None).cast("string"))
             .when(F.col("origin").startswith(F.lit(prefix)), F.lit("domestic")).otherwise(F.lit("foreign")))
     return out.select("origin", side.alias("side"), "n_contracts", "total_obligated")
@@ -121,7 +121,7 @@ def origin_totals(awards: DataFrame, prefix: str = DOMESTIC_PREFIX) -> DataFrame
 def recipient_totals(awards: DataFrame) -> DataFrame:
     """Per normalised recipient (NULL one group): count and total obligated."""
     return awards.groupBy(normalize_name(NAME).alias("recipient")).agg(
-        F.count(F.lit(1)).alias("n_contracts"), _total(parse_amount(AMOUNT)).alias("total_obligated"))
+        F.count(F.lit(1)).alias("n_contracts"), total_of(parse_amount(AMOUNT)).alias("total_obligated"))
 
 
 def top_recipients(awards: DataFrame, k: int = 10) -> DataFrame:

@@ -172,3 +172,16 @@ AWARD_AMOUNT_QUARANTINE_SQL = (
     f"SELECT action_key, total_dollars_obligated, CASE WHEN {TRIMMED_AMOUNT_SQL} IS NULL OR "
     f"{TRIMMED_AMOUNT_SQL} = '' THEN 'missing' ELSE 'unparsable' END AS reason "
     f"FROM award_actions WHERE ({AMOUNT_SQL}) IS NULL")
+
+
+# Every award row with its recipient name normalised.
+CLEANED_AWARDS_SQL = (
+    "SELECT action_key, award_piid, modification_number, action_date, last_modified_date, "
+    f"awarding_agency_name, {NORMALIZED_SQL} AS recipient_name, recipient_parent_name, "
+    "total_dollars_obligated, country_of_product_or_service_origin FROM award_actions")
+
+# Count and total for all rows, domestic rows and foreign rows.
+TOTALS_BY_SCOPE_SQL = (
+    f"SELECT 'all' AS scope, count(*) AS n_contracts, CAST(sum({AMOUNT_SQL}) AS DECIMAL(28,2)) "
+    "AS total_obligated FROM award_actions UNION ALL "
+    + CONTRACT_TOTALS_BY_ORIGIN_SQL.replace("AS side", "AS scope"))

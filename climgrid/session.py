@@ -49,6 +49,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or root
 
 
+def filesystem(path: str):
+    """(pyarrow file system, path inside it) for a local path or a ``scheme://`` URI.
+
+    ``file:`` URIs, as Spark reports local folders, map to the local file system.
+    """
+    from pyarrow import fs
+    if path.startswith("file:"):
+        inner = path[len("file:"):]
+        while inner.startswith("//"):
+            inner = inner[1:]
+        return fs.LocalFileSystem(), inner
+    if "://" in path:
+        return fs.FileSystem.from_uri(path)
+    return fs.LocalFileSystem(), path
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared checkpoint folder for one job's output."""
     root = checkpoint_root(spark)

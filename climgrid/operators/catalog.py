@@ -35,3 +35,14 @@ def unpack_values(packed: DataFrame, catalog: DataFrame) -> DataFrame:
     rows = attach_variable_info(packed, catalog)
     return rows.select("latitude", "longitude", F.to_date("time").alias("date"), "variable",
                        unpack("raw", "scale_factor", "add_offset", "fill_value").alias("value"))
+
+
+def packed_monthly_values(packed: DataFrame, catalog: DataFrame, variable: str) -> DataFrame:
+    """One variable's packed rows as a monthly table (latitude, longitude, date, variable).
+
+    Repeated deliveries are identical rows, so ``max`` keeps one copy; fill values
+    are NULL and stay NULL unless a usable copy exists.
+    """
+    rows = unpack_values(packed.where(F.col("variable") == F.lit(variable)), catalog)
+    return (rows.groupBy("latitude", "longitude", F.trunc("date", "month").alias("date"))
+            .agg(F.max("value").alias(variable)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from climgrid.operators import anomaly as A
 from climgrid.operators import mapdata as M
 from climgrid.operators import reshape as R
-from climgrid.operators.catalog import attach_variable_info, unpack_values
+from climgrid.operators.catalog import attach_variable_info, packed_monthly_values, unpack_values
 from climgrid.operators.resolve import year_bounds
 from climgrid.plans.climate import FLAGSHIP, anomaly_map_job, resolved_surface
 from climgrid.plans.sql import WRAPPED_LONGITUDE_SQL, with_surface
@@ -63,9 +63,7 @@ def anomaly_map_packed_job(spark: SparkSession, folder: str, variable: str = "t2
     if start is not None:
         packed = packed.where((F.col("time") >= F.lit(start.isoformat()).cast("timestamp_ntz"))
                               & (F.col("time") < F.lit(end.isoformat()).cast("timestamp_ntz")))
-    values = unpack_values(packed, variable_catalog(spark, folder))
-    per_month = (values.groupBy("latitude", "longitude", F.trunc("date", "month").alias("date"))
-                 .agg(F.max("value").alias(variable)))
+    per_month = packed_monthly_values(packed, variable_catalog(spark, folder), variable)
     return A.anomaly_map(per_month, variable, month, years, base_years)
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from climgrid.functions.grid import SURFACE_VARIABLES, display_units, wrap_longitude
@@ -104,20 +104,20 @@ def anomaly_maps_all_months(resolved: DataFrame, years: tuple[int, int], base_ye
                             variables: Sequence[str] = SURFACE_VARIABLES) -> DataFrame:
     """Anomaly maps of every variable for all twelve calendar months in one pass.
 
-    The resolved rows are unpivoted to (variable, value) and aggregated once by
-    (variable, month, cell): one scan and one shuffle for all 96 maps.
+    One aggregate per (calendar month, cell) computes all variables' differences
+    side by side; ``stack`` then turns the 8 result columns into rows, so the
+    shuffle carries one row per cell-month rather than one per cell-month and
+    variable.
     """
     year = F.year("date")
     in_t, in_b = in_years(year, years), in_years(year, base_years)
-    long = (resolved.where(in_t | in_b)
-            .select("latitude", "longitude", "date",
-                    F.inline(F.array(*[F.struct(F.lit(v).alias("variable"), F.col(v).alias("value"))
-                                       for v in variables]))))
-    diff = (long.groupBy("variable", F.month("date").alias("month"), "latitude", "longitude")
-            .agg((F.avg(F.when(in_t, F.col("value"))) - F.avg(F.when(in_b, F.col("value"))))
-                 .alias("anomaly")))
-    return diff.select("variable", F.col("month").cast("int").alias("month"), "latitude",
-                       wrap_longitude("longitude").alias("longitude"),
+    wide = (resolved.where(in_t | in_b)
+            .groupBy(F.month("date").cast("int").alias("month"), "latitude", "longitude")
+            .agg(*[(F.avg(F.when(in_t, F.col(v))) - F.avg(F.when(in_b, F.col(v)))).alias(v)
+                   for v in variables]))
+    args = ", ".join(f"'{v}', `{v}`" for v in variables)
+    long = wide.selectExpr("month", "latitude", "longitude", f"stack({len(variables)}, {args}) AS (variable, anomaly)")
+    return long.select("variable", "month", "latitude", wrap_longitude("longitude").alias("longitude"),
                        display_units(F.col("variable"), F.col("anomaly")).alias("anomaly"))
 
 
@@ -141,17 +141,14 @@ def monthly_climatology(resolved: DataFrame, variable: str, base_years: tuple[in
 def monthly_anomaly_series(resolved: DataFrame, variable: str, base_years: tuple[int, int]) -> DataFrame:
     """Every resolved value minus its cell's baseline for the same calendar month.
 
-    The baseline (at most 12 rows per cell) is joined back on (cell, month);
-    both sides are hash-partitioned on the cell, so at scale this is one
-    sort-merge join whose build side is 1/years of the series.
+    The baseline is a window average over (cell, calendar month) of the values
+    inside the base span, so the series is read once and shuffled once; each
+    window partition holds one value per year of the record.
     """
-    base = (monthly_climatology(resolved, variable, base_years)
-            .select("latitude", "longitude", "month", "climatology"))
-    series = resolved.select("latitude", "longitude", "date", F.col(variable).alias("value"),
-                             F.month("date").alias("month"))
-    return (series.join(base, ["latitude", "longitude", "month"], "left")
-            .select("latitude", "longitude", "date", "value",
-                    (F.col("value") - F.col("climatology")).alias("anomaly")))
+    v = F.col(variable)
+    cell_month = Window.partitionBy("latitude", "longitude", F.month("date"))
+    base = F.avg(F.when(in_years(F.year("date"), base_years), v)).over(cell_month)
+    return resolved.select("latitude", "longitude", "date", v.alias("value"), (v - base).alias("anomaly"))
 
 
 def field_difference(resolved: DataFrame, variable: str, first, second) -> DataFrame:
@@ -184,13 +181,11 @@ def zonal_climatology(zonal: DataFrame, base_years: tuple[int, int], variables:
 
 
 def zonal_anomaly_series(zonal: DataFrame, base_years: tuple[int, int], variables: Sequence[str]) -> DataFrame:
-    """Each zonal-mean row minus the baseline of its level, latitude and calendar month."""
-    base = zonal_climatology(zonal, base_years, variables).select(
-        "level", "latitude", "month", *[F.col(v).alias(f"base_{v}") for v in variables])
-    rows = zonal.withColumn("month", F.month("date"))
-    joined = rows.join(base, ["level", "latitude", "month"], "left")
-    return joined.select("level", "latitude", "date",
-                         *[(F.col(v) - F.col(f"base_{v}")).alias(v) for v in variables])
+    """Each zonal-mean row minus the baseline of its level, latitude and calendar month (a window)."""
+    w = Window.partitionBy("level", "latitude", F.month("date"))
+    in_b = in_years(F.year("date"), base_years)
+    return zonal.select("level", "latitude", "date",
+                        *[(F.col(v) - F.avg(F.when(in_b, F.col(v))).over(w)).alias(v) for v in variables])
 
 
 def zonal_anomaly_map(zonal: DataFrame, variable: str, month: int, years: tuple[int, int],

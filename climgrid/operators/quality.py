@@ -10,18 +10,21 @@ from pyspark.sql import functions as F
 from climgrid.functions.grid import FILL_MAGNITUDE, SURFACE_VARIABLES, date_of
 
 
-def grid_completeness(resolved: DataFrame, variable: str = "t2m") -> DataFrame:
+def grid_completeness(resolved: DataFrame, variable: str = "t2m", cells: DataFrame | None = None) -> DataFrame:
     """Per month from the first to the last present, cells held against all cells.
 
-    The full month list and the number of expected cells are scalar subqueries
-    over the resolved table; per-month counts are one aggregate joined to the
-    month list (at most one row per month on each side).
+    Per-month counts are one aggregate; the month list comes from that small
+    aggregate, and the number of expected cells is a scalar subquery over
+    ``cells`` (distinct latitude/longitude pairs; by default those of the
+    resolved table - pass the landed table's two key columns to avoid a second
+    resolution).
     """
     per_month = resolved.groupBy("date").agg(
         F.count(F.lit(1)).alias("n_cells"),
         F.count_if(F.col(variable).isNull()).alias("n_null"))
-    n_expected = resolved.select("latitude", "longitude").distinct().agg(F.count(F.lit(1))).scalar()
-    span = resolved.agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
+    cells = resolved if cells is None else cells
+    n_expected = cells.select("latitude", "longitude").distinct().agg(F.count(F.lit(1))).scalar()
+    span = per_month.agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
     months = span.where(F.col("lo").isNotNull()).select(
         F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("date"))
     joined = months.join(per_month, "date", "left")

@@ -49,9 +49,34 @@ def restrict_landed(landed: DataFrame, start: _dt.date | None = None, end: _dt.d
     if months is not None:
         months = sorted({int(m) for m in months})
         cond = cond & F.month("time").isin(months)
+        if start is not None and end is not None:
+            ranges = month_ranges(start, end, months)
+            if len(ranges) <= MAX_PUSHED_RANGES:
+                # the same months as explicit time ranges: Parquet row groups outside them are skipped
+                any_range = F.lit(False)
+                for lo, hi in ranges:
+                    any_range = any_range | ((F.col("time") >= _ntz(lo)) & (F.col("time") < _ntz(hi)))
+                cond = cond & any_range
     return landed.where(cond)
 
 
+# Above this many month ranges, only the overall range is pushed into the scan.
+MAX_PUSHED_RANGES = 480
+
+
+def month_ranges(start: _dt.date, end: _dt.date, months: Iterable[int]) -> list[tuple[_dt.date, _dt.date]]:
+    """[first day, first day of next month) for each listed calendar month in [start, end)."""
+    wanted = set(months)
+    out = []
+    y, m = start.year, start.month
+    while _dt.date(y, m, 1) < end:
+        nxt = (y + (m == 12), m % 12 + 1)
+        if m in wanted:
+            out.append((max(_dt.date(y, m, 1), start), min(_dt.date(*nxt, 1), end)))
+        y, m = nxt
+    return out
+
+
 def year_bounds(*spans: tuple[int, int]) -> tuple[_dt.date | None, _dt.date | None]:
     """Smallest [start, end) date range covering half-open year spans; (None, None) if all empty."""
     live = [(a, b) for a, b in spans if a < b]

@@ -327,7 +327,7 @@ def point_time_series_job(spark: SparkSession, folder: str, variable: str = "t2m
 
 def grid_completeness_job(spark: SparkSession, folder: str) -> DataFrame:
     from climgrid.operators.quality import grid_completeness
-    return grid_completeness(resolved_surface(spark, folder, ["t2m"]))
+    return grid_completeness(resolved_surface(spark, folder, ["t2m"]), "t2m", surface_landed(spark, folder))
 
 
 # Per month from the first to the last, cells present against all cells, and NULL t2m rows.

@@ -381,3 +381,13 @@ SUBSET_REQUEST_SQL = with_surface(
     "SELECT variable, level, latitude, longitude, date, value FROM (" + RESOLVED_PRESSURE_SQL + ") "
     "UNPIVOT INCLUDE NULLS (value FOR variable IN (t, z)) "
     "WHERE year(date) IN (1998, 1999) AND month(date) IN (1, 7) AND level IN (500, 850)")
+
+
+# The monthly t2m series of the cell nearest 51.5 N, 0.12 W.
+POINT_TIME_SERIES_SQL = with_surface(
+    "SELECT s.date, s.latitude, s.longitude, s.t2m AS value FROM surface s JOIN ("
+    " SELECT latitude, longitude FROM (SELECT DISTINCT latitude, longitude FROM surface_landed) "
+    " ORDER BY 2 * asin(sqrt(least(1.0, pow(sin((radians(latitude) - radians(51.5)) / 2), 2) "
+    " + cos(radians(51.5)) * cos(radians(latitude)) "
+    " * pow(sin((radians(longitude) - radians(-0.12)) / 2), 2)))), latitude DESC, longitude LIMIT 1) c "
+    "ON s.latitude = c.latitude AND s.longitude = c.longitude")

@@ -7,10 +7,17 @@ variable on its own, the resolved value is the usable value (not NULL, not NaN,
 magnitude below 1e30) of the row with the latest ``landed_at``, ties broken by
 the larger ``source_file``.
 
-This is a single hash aggregate: ``max_by(v, ordering)`` where the ordering is
-NULL on rows whose ``v`` is unusable, so those rows never win. The aggregate is
+This is a single aggregate: ``max_by(v, ordering)`` where the ordering is NULL
+on rows whose ``v`` is unusable, so those rows never win. The aggregate is
 partial + final, so repeated rows collapse map-side before the shuffle and the
 result does not depend on arrival order.
+
+The ordering is the landed object's rank: the distinct (landed_at, source_file)
+pairs are sorted and numbered with an order-preserving id, and that small
+table is broadcast onto the rows. A fixed-width ordering keeps the aggregate a
+hash aggregate; ordering by the (timestamp, string) struct itself would fall
+back to sorting every row. When there are more objects than a broadcast may
+hold, the struct ordering is used instead.
 """
 
 from __future__ import annotations
@@ -46,22 +53,29 @@ def restrict_landed(landed: DataFrame, start: _dt.date | None = None, end: _dt.d
         cond = cond & (F.col("time") >= _ntz(start))
     if end is not None:
         cond = cond & (F.col("time") < _ntz(end))
-    if months is not None:
+    if months is not None and set(int(m) for m in months) != set(range(1, 13)):
         months = sorted({int(m) for m in months})
         cond = cond & F.month("time").isin(months)
         if start is not None and end is not None:
             ranges = month_ranges(start, end, months)
             if len(ranges) <= MAX_PUSHED_RANGES:
                 # the same months as explicit time ranges: Parquet row groups outside them are skipped
-                any_range = F.lit(False)
-                for lo, hi in ranges:
-                    any_range = any_range | ((F.col("time") >= _ntz(lo)) & (F.col("time") < _ntz(hi)))
-                cond = cond & any_range
+                cond = cond & _any_of([(F.col("time") >= _ntz(lo)) & (F.col("time") < _ntz(hi))
+                                       for lo, hi in ranges])
     return landed.where(cond)
 
 
 # Above this many month ranges, only the overall range is pushed into the scan.
-MAX_PUSHED_RANGES = 480
+MAX_PUSHED_RANGES = 128
+
+
+def _any_of(conds: list[Column]) -> Column:
+    """OR of many conditions as a balanced tree (shallow, so planning stays cheap)."""
+    if not conds:
+        return F.lit(False)
+    while len(conds) > 1:
+        conds = [conds[i] | conds[i + 1] if i + 1 < len(conds) else conds[i] for i in range(0, len(conds), 2)]
+    return conds[0]
 
 
 def month_ranges(start: _dt.date, end: _dt.date, months: Iterable[int]) -> list[tuple[_dt.date, _dt.date]]:
@@ -85,8 +99,29 @@ def year_bounds(*spans: tuple[int, int]) -> tuple[_dt.date | None, _dt.date | No
     return _dt.date(min(a for a, _ in live), 1, 1), _dt.date(max(b for _, b in live), 1, 1)
 
 
-def _latest_usable(variables: Sequence[str]) -> list[Column]:
-    order = F.struct(F.col("landed_at"), F.col("source_file"))
+# Landed objects are ranked and broadcast only up to this many; beyond it rows are ordered by struct.
+MAX_RANKED_OBJECTS = 100_000
+
+
+def object_ranks(landed: DataFrame) -> DataFrame:
+    """Each landed object (landed_at, source_file) with a long that grows in that order.
+
+    ``orderBy`` range-partitions and sorts the distinct objects, so the
+    partition-prefixed ``monotonically_increasing_id`` follows the sort order.
+    """
+    objects = landed.select("landed_at", "source_file").distinct()
+    return objects.orderBy("landed_at", "source_file").withColumn("object_rank", F.monotonically_increasing_id())
+
+
+def _with_order(rows: DataFrame, landed: DataFrame) -> tuple[DataFrame, Column]:
+    ranks = object_ranks(landed)
+    if ranks.count() > MAX_RANKED_OBJECTS:
+        return rows, F.struct(F.col("landed_at"), F.col("source_file"))
+    ranked = rows.join(F.broadcast(ranks), ["landed_at", "source_file"], "left")
+    return ranked, F.coalesce(F.col("object_rank"), F.lit(-1).cast("long"))
+
+
+def _latest_usable(variables: Sequence[str], order: Column) -> list[Column]:
     return [F.max_by(F.col(v), F.when(usable(v), order)).alias(v) for v in variables]
 
 
@@ -108,7 +143,8 @@ def resolve_surface(landed: DataFrame, variables: Sequence[str] = SURFACE_VARIAB
     rows = check_keys(landed, ("latitude", "longitude", "time")) if strict_keys else landed
     rows = rows.select("latitude", "longitude", date_of("time").alias("date"),
                        "landed_at", "source_file", *variables)
-    return rows.groupBy(*SURFACE_KEYS).agg(*_latest_usable(variables))
+    rows, order = _with_order(rows, landed)
+    return rows.groupBy(*SURFACE_KEYS).agg(*_latest_usable(variables, order))
 
 
 def resolve_pressure(landed: DataFrame, variables: Sequence[str] = PRESSURE_VARIABLES,
@@ -118,7 +154,8 @@ def resolve_pressure(landed: DataFrame, variables: Sequence[str] = PRESSURE_VARI
             if strict_keys else landed)
     rows = rows.select("level", "latitude", "longitude", date_of("time").alias("date"),
                        "landed_at", "source_file", *variables)
-    return rows.groupBy(*PRESSURE_KEYS).agg(*_latest_usable(variables))
+    rows, order = _with_order(rows, landed)
+    return rows.groupBy(*PRESSURE_KEYS).agg(*_latest_usable(variables, order))
 
 
 def zonal_means(resolved_pressure: DataFrame, variables: Sequence[str] = PRESSURE_VARIABLES) -> DataFrame:

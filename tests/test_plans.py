@@ -15,8 +15,11 @@ def test_flagship_plan(spark, sf_small):
     assert "ReadSchema: struct<latitude:double,longitude:double,time:timestamp_ntz,t2m:double," in text
     assert "u10" not in text
     assert "ArrowEvalPython" not in text and "BatchEvalPython" not in text and "PythonUDF" not in text
-    # one shuffle to resolve cell-months, one to group cells
-    assert text.count("Exchange hashpartitioning") <= 2
+    # over the landed rows: one shuffle to resolve cell-months, one to group cells;
+    # the ranked objects reach the rows through a broadcast, and every aggregate is hash-based
+    assert text.count("Exchange hashpartitioning(latitude") == 2
+    assert "BroadcastHashJoin [landed_at" in text
+    assert "SortAggregate" not in text
 
 
 def test_zonal_map_plan_prunes_variables(spark, sf_small):

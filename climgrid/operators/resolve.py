@@ -13,11 +13,12 @@ partial + final, so repeated rows collapse map-side before the shuffle and the
 result does not depend on arrival order.
 
 The ordering is the landed object's rank: the distinct (landed_at, source_file)
-pairs are sorted and numbered with an order-preserving id, and that small
-table is broadcast onto the rows. A fixed-width ordering keeps the aggregate a
+pairs (one per landed object, a list bounded by a size check) are sorted and
+numbered, and that small table is broadcast onto the rows. A fixed-width ordering keeps the aggregate a
 hash aggregate; ordering by the (timestamp, string) struct itself would fall
 back to sorting every row. When there are more objects than a broadcast may
-hold, the struct ordering is used instead.
+hold, or when the input is small enough that sorting it costs less than the
+ranking job, the struct ordering is used instead.
 """
 
 from __future__ import annotations
@@ -101,22 +102,41 @@ def year_bounds(*spans: tuple[int, int]) -> tuple[_dt.date | None, _dt.date | No
 
 # Landed objects are ranked and broadcast only up to this many; beyond it rows are ordered by struct.
 MAX_RANKED_OBJECTS = 100_000
+# Inputs smaller than this (Catalyst's estimate) are ordered by struct: sorting them is cheaper than
+# the extra job that ranks the objects.
+RANK_ABOVE_BYTES = 256 * 1024 * 1024
 
 
-def object_ranks(landed: DataFrame) -> DataFrame:
-    """Each landed object (landed_at, source_file) with a long that grows in that order.
+def object_ranks(landed: DataFrame, max_objects: int = MAX_RANKED_OBJECTS) -> DataFrame | None:
+    """Each landed object (landed_at, source_file) with its rank in that order, or None
+    when there are more than ``max_objects`` objects.
 
-    ``orderBy`` range-partitions and sorts the distinct objects, so the
-    partition-prefixed ``monotonically_increasing_id`` follows the sort order.
+    One bounded job lists the distinct objects (at most ``max_objects + 1`` rows
+    reach the driver); they are ranked there and returned as a small local
+    relation, ready to broadcast.
     """
-    objects = landed.select("landed_at", "source_file").distinct()
-    return objects.orderBy("landed_at", "source_file").withColumn("object_rank", F.monotonically_increasing_id())
+    rows = landed.select("landed_at", "source_file").distinct().limit(max_objects + 1).collect()
+    if len(rows) > max_objects:
+        return None
+    ordered = sorted(((r["landed_at"], r["source_file"]) for r in rows if r["landed_at"] is not None
+                      and r["source_file"] is not None))
+    data = [(at, src, i) for i, (at, src) in enumerate(ordered)]
+    return landed.sparkSession.createDataFrame(
+        data, "landed_at timestamp_ntz, source_file string, object_rank long")
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of a DataFrame (from file sizes for a scan)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def _with_order(rows: DataFrame, landed: DataFrame) -> tuple[DataFrame, Column]:
+    by_struct = F.struct(F.col("landed_at"), F.col("source_file"))
+    if estimated_bytes(landed) < RANK_ABOVE_BYTES:
+        return rows, by_struct
     ranks = object_ranks(landed)
-    if ranks.count() > MAX_RANKED_OBJECTS:
-        return rows, F.struct(F.col("landed_at"), F.col("source_file"))
+    if ranks is None:
+        return rows, by_struct
     ranked = rows.join(F.broadcast(ranks), ["landed_at", "source_file"], "left")
     return ranked, F.coalesce(F.col("object_rank"), F.lit(-1).cast("long"))
 

@@ -1,5 +1,6 @@
 """Physical plans: pushed filters, pruned columns, few exchanges, no Python in the hot path."""
 
+from climgrid.operators import resolve
 from climgrid.plans import awards, climate, zonal
 
 
@@ -9,7 +10,9 @@ def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def test_flagship_plan(spark, sf_small):
+def test_flagship_plan(spark, sf_small, monkeypatch):
+    # plan as for a large input: landed objects ranked and broadcast, hash aggregates throughout
+    monkeypatch.setattr(resolve, "RANK_ABOVE_BYTES", 0)
     text = plan_text(climate.anomaly_map_job(spark, sf_small))
     assert "PushedFilters: [IsNotNull(time), GreaterThanOrEqual(time,1995-01-01T00:00)" in text
     assert "ReadSchema: struct<latitude:double,longitude:double,time:timestamp_ntz,t2m:double," in text
@@ -32,3 +35,9 @@ def test_award_totals_single_pass(spark, sf_small):
     text = plan_text(awards.contract_totals_by_origin_job(spark, sf_small))
     assert text.count("Scan parquet") == 1
     assert "ReadSchema: struct<total_dollars_obligated:string,country_of_product_or_service_origin:string>" in text
+
+
+def test_small_input_orders_by_struct(spark, sf_small):
+    text = plan_text(climate.anomaly_map_job(spark, sf_small))
+    assert "BroadcastHashJoin" not in text
+    assert text.count("Exchange hashpartitioning(latitude") == 2

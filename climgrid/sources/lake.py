@@ -46,10 +46,18 @@ def read_months(spark: SparkSession, path: str, columns: Sequence[str]) -> DataF
     return spark.read.parquet(path).select(*columns)
 
 
-def append_month(df: DataFrame, path: str, date_col: str = "date") -> None:
+def append_month(df: DataFrame, path: str, date_col: str = "date", month=None) -> None:
     """Add one batch of months to a stored table.
 
     The first batch creates the table; a later batch adds its months; a batch
-    holding a month already stored replaces that month's folder.
+    holding a month already stored replaces that month's folder. When the
+    caller names the batch's single ``month`` (a date), its rows are written
+    straight into that month's ``year=/month=`` folder, with no shuffle and no
+    staging of partitions.
     """
-    write_months(df, path, date_col)
+    if month is None:
+        write_months(df, path, date_col)
+        return
+    folder = f"{path.rstrip('/')}/year={month.year}/month={month.month}"
+    rows = df.where((F.year(date_col) == F.lit(month.year)) & (F.month(date_col) == F.lit(month.month)))
+    rows.coalesce(1).write.mode("overwrite").parquet(folder)

@@ -1,6 +1,5 @@
 """Column expressions on small hand-made rows, including odd values."""
 
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,5 +77,3 @@ def test_same_first_char(spark):
     df = spark.createDataFrame([("ABINC", "ALPHA"), ("AandB", "alpha"), ("", ""), (None, "A"), (" X", " Y")],
                                "a string, b string")
     assert [r[0] for r in df.select(same_first_char("a", "b")).collect()] == [True, False, True, False, True]
-
-

@@ -64,11 +64,9 @@ def merge_batch(batch: DataFrame, state_path: str, target_path: str, keys: Seque
         return 0
     merged = fresh
     if _path_exists(spark, state_path):
-        pairs = [(d.year, d.month) for d in months]
-        cond = F.lit(False)
-        for y, m in pairs:
-            cond = cond | ((F.col("year") == y) & (F.col("month") == m))
-        old = spark.read.parquet(state_path).where(cond).select(*keys, *variables)
+        touched = sorted({d.year * 100 + d.month for d in months})
+        in_touched = (F.col("year") * 100 + F.col("month")).isin(touched)
+        old = spark.read.parquet(state_path).where(in_touched).select(*keys, *variables)
         merged = (fresh.unionByName(old).groupBy(*keys)
                   .agg(*[F.max(v).alias(v) for v in variables]))
     # The merged months are read from the state folder they replace: cut the

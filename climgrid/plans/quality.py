@@ -78,7 +78,8 @@ def conform_schema_job(spark: SparkSession, folder: str) -> DataFrame:
 # Every landed row in the fixed schema, NaN and fill values as NULL.
 CONFORM_SCHEMA_SQL = (
     "SELECT latitude, longitude, CAST(time AS DATE) AS date, "
-    + ", ".join(f"CASE WHEN NOT isnan({v}) AND abs({v}) < 1e30 THEN {v} END AS {v}" for v in SURFACE_VARIABLES)
+    + ", ".join(f"CASE WHEN lower(CAST({v} AS VARCHAR)) NOT LIKE '%nan%' AND abs({v}) < 1e30 THEN {v} END AS {v}"
+                for v in SURFACE_VARIABLES)
     + " FROM surface_landed")
 
 

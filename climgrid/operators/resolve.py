@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from climgrid.functions.grid import PRESSURE_VARIABLES, SURFACE_VARIABLES, date_of, usable
+from climgrid.session import estimated_bytes
 
 SURFACE_KEYS = ("latitude", "longitude", "date")
 PRESSURE_KEYS = ("level", "latitude", "longitude", "date")
@@ -125,11 +126,6 @@ def object_ranks(landed: DataFrame, max_objects: int = MAX_RANKED_OBJECTS) -> Da
         data, "landed_at timestamp_ntz, source_file string, object_rank long")
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of a DataFrame (from file sizes for a scan)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def _with_order(rows: DataFrame, landed: DataFrame) -> tuple[DataFrame, Column]:
     by_struct = F.struct(F.col("landed_at"), F.col("source_file"))
     if estimated_bytes(landed) < RANK_ABOVE_BYTES:

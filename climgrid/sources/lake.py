@@ -12,6 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from climgrid.session import estimated_bytes
+
+
+# Below this estimated size a partitioned write hashes rows over the shuffle partitions.
+SMALL_WRITE_BYTES = 1 << 30
+
 
 def with_year_month(df: DataFrame, date_col: str = "date") -> DataFrame:
     return df.withColumn("year", F.year(date_col)).withColumn("month", F.month(date_col))
@@ -22,12 +28,20 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], mod
     """Write Parquet partitioned by ``partition_by``.
 
     In ``overwrite`` mode only the partitions present in ``df`` are replaced
-    (dynamic partition overwrite). A rebalance hint clusters rows by the
-    partition columns so each task writes few files, while adaptive execution
-    splits a partition value that holds a large share of the rows over several
-    tasks instead of one.
+    (dynamic partition overwrite). Rows are clustered by the partition columns
+    so each task writes few files. For a large input a rebalance hint lets
+    adaptive execution split a partition value that holds a large share of the
+    rows over several tasks; a small input (Catalyst's estimate below
+    ``SMALL_WRITE_BYTES``) is hashed over the shuffle partitions instead, so
+    its many small folders are written in parallel rather than by the single
+    task adaptive execution would coalesce it into.
     """
-    writer = (df.hint("rebalance", *partition_by).write.mode(mode)
+    if estimated_bytes(df) < SMALL_WRITE_BYTES:
+        fan_out = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        clustered = df.repartition(fan_out, *partition_by)
+    else:
+        clustered = df.hint("rebalance", *partition_by)
+    writer = (clustered.write.mode(mode)
               .option("partitionOverwriteMode", "dynamic"))
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", int(max_records_per_file))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climgrid.llm import contamination, mixing, sharding, simhash, toxicity
+from climgrid.llm import contamination, mixing, repeats, sharding, simhash, toxicity
 from climgrid.llm.rows import fold
 from climgrid.sources.tables import read_table
 
@@ -47,3 +47,9 @@ def toxicity_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.fit_toxicity(docs, read_table(spark, folder, "labels"))
     return toxicity.toxicity_scores(docs, model).select(
         "doc_id", (fold() == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document, how many an earlier passage of 20 words or more repeats, and a digest of the rest."""
+    return repeats.remove_repeats(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))

@@ -67,11 +67,12 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def split_large_buckets(members: DataFrame, bucket: str, member: str, limit: int) -> DataFrame:
-    """Add ``cell``: rows that share a bucket meet in at least one common cell of about ``2 * limit`` rows.
+    """Add ``cell``: rows that share a bucket meet in a common cell of about ``2 * limit`` rows.
 
     A bucket within the limit is one cell. A larger one is dealt into parts by a
     hash of ``member``, with a cell for each pair of parts, so that however many
-    rows share a bucket, many tasks compare them.
+    rows share a bucket, many tasks compare them. To see each pair once, take
+    those of a cell where one row's ``part`` is the other's ``other``.
     """
     large = (members.groupBy(bucket).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > limit)
              .select(bucket, F.ceil(F.col("n") / limit).alias("parts")))
@@ -80,4 +81,4 @@ def split_large_buckets(members: DataFrame, bucket: str, member: str, limit: int
             .withColumn("part", F.pmod(F.xxhash64(member), parts))
             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
             .withColumn("cell", F.xxhash64(bucket, F.least("part", "other"), F.greatest("part", "other")))
-            .drop("parts", "part", "other"))
+            .drop("parts"))

@@ -116,13 +116,13 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.
              .withColumn("rate", F.when(F.col("size") > 0, F.round(rate * UNIT)).otherwise(0).cast("long"))
              .withColumn("rate", F.coalesce("rate", F.lit(0)))
              .withColumn("class", F.floor(4 * F.log2(F.col("size") + 1)))
-             .withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS))))
+             .withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS).cast("long"))))
     cells = (rated.groupBy(*cell).agg(F.sum("rate").alias("held"))
              .withColumn("before", F.sum("held").over(W.partitionBy("place").orderBy("class", "part")) - F.col("held"))
              .drop("held"))
     run = F.sum("rate").over(W.partitionBy(*cell).orderBy("size", "doc_id").rowsBetween(W.unboundedPreceding, 0))
     summed = (rated.withColumn("run", run).join(cells, cell).withColumn("upto", F.col("before") + F.col("run"))
-              .drop("before", "run", "tilt", *cell[1:]).checkpoint())
+              .drop("before", "run", "tilt", "class").checkpoint())
 
     def copies(start):
         passed = lambda at: F.floor((at + start) / F.lit(UNIT))
@@ -132,7 +132,8 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.
     errors = [F.struct(F.abs(F.sum(F.col("size") * copies(F.lit(s))) - F.first("target")).alias("off"), F.lit(s).alias("start"))
               for s in starts]
     best = summed.groupBy("place").agg(F.array_min(F.array(*errors))["start"].alias("start"))
-    return (summed.join(best, "place").withColumn("copies", copies(F.col("start")).cast("int"))
+    everywhere = best.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long"))))
+    return (summed.join(everywhere, ["place", "part"]).withColumn("copies", copies(F.col("start")).cast("int"))
             .select("doc_id", "source", "size", "source_size", "target", "copies"))
 
 

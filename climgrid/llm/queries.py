@@ -9,10 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climgrid.llm import contamination, mixing, repeats, sharding, simhash, toxicity
+from climgrid.llm import contamination, licences, mixing, quality, repeats, sharding, simhash, toxicity, urls, vectors
 from climgrid.llm.rows import fold
 from climgrid.sources.tables import read_table
 
+#: Canonical URLs and what becomes of pages under them.
+URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
+
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and group of every document: shingles of 3 words, links at 3 bits or fewer."""
@@ -53,3 +56,28 @@ def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document, how many an earlier passage of 20 words or more repeats, and a digest of the rest."""
     return repeats.remove_repeats(read_table(spark, folder, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and group of every embedding: equal label and a cosine of 0.98 or more."""
+    return vectors.near_duplicates(read_table(spark, folder, "embeddings"), threshold=0.98)
+
+
+def quality_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from the labels outside fold 0."""
+    scores = quality.quality_scores(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    return scores.select("doc_id", (fold() == 0).alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of every page; pages that no rule covers are allowed."""
+    listed = spark.createDataFrame(URL_RULES, "rule string, verdict string")
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    return urls.judge_urls(pages, listed).select("page_id", "host", "path", "rule", "verdict")
+
+
+def licence_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of a document that grants or names a licence, with its family."""
+    docs = read_table(spark, folder, "documents")
+    return licences.licence_paragraphs(docs, licences.fit_licences(docs))

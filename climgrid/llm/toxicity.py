@@ -95,9 +95,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = 16_000, epo
                                       ["doc_id", "features", "label"])
 
     rows = (labelled_texts(docs, labels, "toxic", fit_rows)
-            .mapInArrow(hashed, "doc_id long, features binary, label int").toArrow().to_pydict())
-    order = sorted(range(len(rows["doc_id"])), key=lambda i: (crc32(str(rows["doc_id"][i]).encode()), rows["doc_id"][i]))
-    return ftrl([(np.frombuffer(rows["features"][i], np.uint32), rows["label"][i]) for i in order],
+            .mapInArrow(hashed, "doc_id long, features binary, label int").toArrow())
+    ids, labelled = rows["doc_id"].to_pylist(), rows["label"].to_pylist()
+    order = sorted(range(len(ids)), key=lambda i: (crc32(str(ids[i]).encode()), ids[i]))
+    return ftrl([(np.frombuffer(rows["features"][i].as_buffer(), np.uint32), labelled[i]) for i in order],
                 epochs, alpha, beta, l1, l2)
 
 

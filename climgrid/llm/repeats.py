@@ -76,10 +76,10 @@ def _candidates(ids: np.ndarray, texts: list[bytes], anchors: np.ndarray) -> pa.
     may = np.isin((anchor >> PLACE_BITS).view(np.int64), anchors)
     window, doc, start = window[may], ids[text[may]], start[may]
     order = np.lexsort((start, doc, window))
-    window, doc, start = window[order], doc[order], start[order]
-    head = np.ones(len(window), bool)
-    head[1:] = window[1:] != window[:-1]
-    first = np.flatnonzero(head)[np.cumsum(head) - 1] if len(head) else np.empty(0, np.int64)
+    head = np.ones(len(order), bool)
+    head[1:] = window[order][1:] != window[order][:-1]
+    first = np.empty(len(order), np.int64)
+    first[order] = order[np.maximum.accumulate(np.where(head, np.arange(len(order)), 0))]
     again = (doc != doc[first]) | (start != start[first])
     spread = (window + doc.view(np.uint64) * MIX + start.view(np.uint64)) * MIX
     return pa.record_batch([pa.array(np.where(again, spread, window).view(np.int64)), pa.array(again), pa.array(doc),

@@ -113,9 +113,9 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.98, fit_rows: int =
     good = good.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("label").cast("long").alias("label"),
                        value.cast("array<float>").alias("embedding"))
     sample = [r[0] for r in good.orderBy(F.xxhash64("vec_id"), "vec_id").limit(fit_rows).select("embedding").collect()]
-    usual = Counter(map(len, sample)).most_common(1)[0][0] if sample else 0
+    usual = Counter(map(len, sample)).most_common(1)[0][0] if sample else 1
     points = np.array([v for v in sample if len(v) == usual], np.float64).reshape(-1, usual)
-    mean, projection = fit_rotation(points / np.linalg.norm(points, axis=1, keepdims=True)) if sample else (0, np.zeros((0, 1)))
+    mean, projection = fit_rotation(points / np.linalg.norm(points, axis=1, keepdims=True)) if sample else (0, np.zeros((1, 1)))
     width = MOST_BITS // SEGMENTS
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,8 +13,8 @@ NAME_PUNCTUATION = "&., "
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Leading and trailing white space removed before parsing an amount.
 EDGE_SPACE_PATTERN = r"^\s+|\s+$"
-# Amounts are kept in cents; sums widen this to DECIMAL(28, 2).
-AMOUNT_TYPE = "decimal(18,2)"
+# Amounts and their sums are kept in cents.
+AMOUNT_TYPE = "decimal(28,2)"
 TOTAL_TYPE = "decimal(28,2)"
 
 

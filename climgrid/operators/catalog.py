@@ -1,4 +1,4 @@
-"""The variable catalog and size-checked broadcasting of small lookup tables."""
+"""The variable catalog: what is known of each variable, and unpacking by it."""
 
 from __future__ import annotations
 
@@ -7,19 +7,9 @@ from pyspark.sql import functions as F
 
 from climgrid.functions.grid import unpack
 
-# A lookup side is broadcast only when it holds at most this many rows.
-MAX_BROADCAST_ROWS = 100_000
-
 CATALOG_INFO = ("unit", "contour_limit", "contour_interval", "scale_factor", "add_offset", "fill_value")
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it: a side over ``max_rows``
-    stays a shuffled join input, so nothing unbounded is copied to every executor."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def attach_variable_info(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every row with its variable's unit, contour limit and interval, and packing.
 
@@ -27,7 +17,7 @@ def attach_variable_info(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     their place with the six columns NULL (left join, so the row count is kept).
     """
     info = catalog.select("variable", *CATALOG_INFO)
-    return rows.join(checked_broadcast(info), "variable", "left").select(*rows.columns, *CATALOG_INFO)
+    return rows.join(info, "variable", "left").select(*rows.columns, *CATALOG_INFO)
 
 
 def unpack_values(packed: DataFrame, catalog: DataFrame) -> DataFrame:

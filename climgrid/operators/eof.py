@@ -22,10 +22,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from climgrid.operators.anomaly import in_years
-from climgrid.session import ship_code
+from climgrid.session import checkpoint_root, ship_code
 
 # Eigenvalues below this fraction of the largest are treated as zero.
 ZERO_EIGENVALUE = 1e-10
@@ -97,7 +96,8 @@ def gram_matrix(cells: DataFrame, months: list) -> np.ndarray:
 def eof_modes(resolved: DataFrame, variable: str, years: tuple[int, int], k: int) -> EofResult:
     """Leading ``k`` modes (fewer when fewer non-zero eigenvalues exist)."""
     cells, months = cell_series(resolved, variable, years)
-    cells = cells.persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_root(resolved.sparkSession)
+    cells = cells.checkpoint()
     if not months:
         return EofResult([], np.zeros(0), 0.0, np.zeros((0, 0)), cells)
     g = gram_matrix(cells, months)

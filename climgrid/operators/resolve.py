@@ -8,29 +8,23 @@ magnitude below 1e30) of the row with the latest ``landed_at``, ties broken by
 the larger ``source_file``.
 
 This is a single aggregate: ``max_by(v, ordering)`` where the ordering is NULL
-on rows whose ``v`` is unusable, so those rows never win. The aggregate is
-partial + final, so repeated rows collapse map-side before the shuffle and the
-result does not depend on arrival order.
-
-The ordering is the landed object's rank: the distinct (landed_at, source_file)
-pairs (one per landed object, a list bounded by a size check) are sorted and
-numbered, and that small table is broadcast onto the rows. A fixed-width ordering keeps the aggregate a
-hash aggregate; ordering by the (timestamp, string) struct itself would fall
-back to sorting every row. When there are more objects than a broadcast may
-hold, or when the input is small enough that sorting it costs less than the
-ranking job, the struct ordering is used instead.
+on rows whose ``v`` is unusable, so those rows never win. The result does not
+depend on arrival order.
+
+Landed rows are first spread by ``cluster``, columns that the jobs go on to
+group by. The aggregates that follow on the same columns, here and in the maps
+and means above, then need no further exchange.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from climgrid.functions.grid import PRESSURE_VARIABLES, SURFACE_VARIABLES, date_of, usable
-from climgrid.session import estimated_bytes
 
 SURFACE_KEYS = ("latitude", "longitude", "date")
 PRESSURE_KEYS = ("level", "latitude", "longitude", "date")
@@ -59,16 +53,19 @@ def restrict_landed(landed: DataFrame, start: _dt.date | None = None, end: _dt.d
         months = sorted({int(m) for m in months})
         cond = cond & F.month("time").isin(months)
         if start is not None and end is not None:
-            ranges = month_ranges(start, end, months)
-            if len(ranges) <= MAX_PUSHED_RANGES:
-                # the same months as explicit time ranges: Parquet row groups outside them are skipped
-                cond = cond & _any_of([(F.col("time") >= _ntz(lo)) & (F.col("time") < _ntz(hi))
-                                       for lo, hi in ranges])
+            # the same months as explicit time ranges: Parquet row groups outside them are skipped
+            cond = cond & in_ranges(month_ranges(start, end, months))
     return landed.where(cond)
 
 
-# Above this many month ranges, only the overall range is pushed into the scan.
-MAX_PUSHED_RANGES = 128
+def in_ranges(ranges: Sequence[tuple[_dt.date, _dt.date]]) -> Column:
+    """Whether ``time`` lies in one of the half-open date ranges; pushed into a Parquet scan."""
+    return _any_of([(F.col("time") >= _ntz(lo)) & (F.col("time") < _ntz(hi)) for lo, hi in ranges])
+
+
+def month_span(day: _dt.date) -> tuple[_dt.date, _dt.date]:
+    """First day of a date's month and of the month after."""
+    return day.replace(day=1), _dt.date(day.year + (day.month == 12), day.month % 12 + 1, 1)
 
 
 def _any_of(conds: list[Column]) -> Column:
@@ -101,42 +98,6 @@ def year_bounds(*spans: tuple[int, int]) -> tuple[_dt.date | None, _dt.date | No
     return _dt.date(min(a for a, _ in live), 1, 1), _dt.date(max(b for _, b in live), 1, 1)
 
 
-# Landed objects are ranked and broadcast only up to this many; beyond it rows are ordered by struct.
-MAX_RANKED_OBJECTS = 100_000
-# Inputs smaller than this (Catalyst's estimate) are ordered by struct: sorting them is cheaper than
-# the extra job that ranks the objects.
-RANK_ABOVE_BYTES = 256 * 1024 * 1024
-
-
-def object_ranks(landed: DataFrame, max_objects: int = MAX_RANKED_OBJECTS) -> DataFrame | None:
-    """Each landed object (landed_at, source_file) with its rank in that order, or None
-    when there are more than ``max_objects`` objects.
-
-    One bounded job lists the distinct objects (at most ``max_objects + 1`` rows
-    reach the driver); they are ranked there and returned as a small local
-    relation, ready to broadcast.
-    """
-    rows = landed.select("landed_at", "source_file").distinct().limit(max_objects + 1).collect()
-    if len(rows) > max_objects:
-        return None
-    ordered = sorted(((r["landed_at"], r["source_file"]) for r in rows if r["landed_at"] is not None
-                      and r["source_file"] is not None))
-    data = [(at, src, i) for i, (at, src) in enumerate(ordered)]
-    return landed.sparkSession.createDataFrame(
-        data, "landed_at timestamp_ntz, source_file string, object_rank long")
-
-
-def _with_order(rows: DataFrame, landed: DataFrame) -> tuple[DataFrame, Column]:
-    by_struct = F.struct(F.col("landed_at"), F.col("source_file"))
-    if estimated_bytes(landed) < RANK_ABOVE_BYTES:
-        return rows, by_struct
-    ranks = object_ranks(landed)
-    if ranks is None:
-        return rows, by_struct
-    ranked = rows.join(F.broadcast(ranks), ["landed_at", "source_file"], "left")
-    return ranked, F.coalesce(F.col("object_rank"), F.lit(-1).cast("long"))
-
-
 def _latest_usable(variables: Sequence[str], order: Column) -> list[Column]:
     return [F.max_by(F.col(v), F.when(usable(v), order)).alias(v) for v in variables]
 
@@ -150,28 +111,35 @@ def check_keys(landed: DataFrame, keys: Sequence[str]) -> DataFrame:
                         .otherwise(F.lit(True)))
 
 
-def resolve_surface(landed: DataFrame, variables: Sequence[str] = SURFACE_VARIABLES,
-                    strict_keys: bool = False) -> DataFrame:
-    """The resolved surface table: one row per (latitude, longitude, date).
+def _resolve(landed: DataFrame, keys: Sequence[str], variables: Sequence[str], strict_keys: bool,
+             spread: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    axes = [k for k in keys if k != "date"]
+    rows = check_keys(landed, (*axes, "time")) if strict_keys else landed
+    rows = rows.select(*[F.col(a).cast("double").alias(a) for a in axes], date_of("time").alias("date"),
+                       "landed_at", "source_file", *[F.col(v).cast("double").alias(v) for v in variables])
+    order = F.struct(F.col("landed_at"), F.col("source_file"))
+    return spread(rows).groupBy(*keys).agg(*_latest_usable(variables, order))
+
+
+def clustered(*columns: str) -> Callable[[DataFrame], DataFrame]:
+    """Spread rows over tasks by the values of the columns."""
+    return lambda rows: rows.repartition(*columns)
+
+
+def resolve_surface(landed: DataFrame, variables: Sequence[str] = SURFACE_VARIABLES, strict_keys: bool = False,
+                    spread: Callable[[DataFrame], DataFrame] = clustered("latitude", "longitude")) -> DataFrame:
+    """The resolved surface table: one row per (latitude, longitude, date), all values double.
 
     ``variables`` limits the measures resolved (column pruning reaches the scan).
+    ``spread`` deals the rows out by some of the key columns.
     """
-    rows = check_keys(landed, ("latitude", "longitude", "time")) if strict_keys else landed
-    rows = rows.select("latitude", "longitude", date_of("time").alias("date"),
-                       "landed_at", "source_file", *variables)
-    rows, order = _with_order(rows, landed)
-    return rows.groupBy(*SURFACE_KEYS).agg(*_latest_usable(variables, order))
-
-
-def resolve_pressure(landed: DataFrame, variables: Sequence[str] = PRESSURE_VARIABLES,
-                     strict_keys: bool = False) -> DataFrame:
-    """The resolved pressure table: one row per (level, latitude, longitude, date)."""
-    rows = (check_keys(landed, ("level", "latitude", "longitude", "time"))
-            if strict_keys else landed)
-    rows = rows.select("level", "latitude", "longitude", date_of("time").alias("date"),
-                       "landed_at", "source_file", *variables)
-    rows, order = _with_order(rows, landed)
-    return rows.groupBy(*PRESSURE_KEYS).agg(*_latest_usable(variables, order))
+    return _resolve(landed, SURFACE_KEYS, variables, strict_keys, spread)
+
+
+def resolve_pressure(landed: DataFrame, variables: Sequence[str] = PRESSURE_VARIABLES, strict_keys: bool = False,
+                     spread: Callable[[DataFrame], DataFrame] = clustered("level", "latitude")) -> DataFrame:
+    """The resolved pressure table: one row per (level, latitude, longitude, date), all values double."""
+    return _resolve(landed, PRESSURE_KEYS, variables, strict_keys, spread)
 
 
 def zonal_means(resolved_pressure: DataFrame, variables: Sequence[str] = PRESSURE_VARIABLES) -> DataFrame:

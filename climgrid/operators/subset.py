@@ -100,12 +100,15 @@ def great_circle(lat1, lon1, lat2, lon2) -> F.Column:
 def nearest_cell(landed: DataFrame, latitude: float, longitude: float) -> tuple[float, float]:
     """The stored cell nearest a point; ties go to the larger latitude, then smaller longitude.
 
+    Distances that differ by less than a billionth of a degree or so count as equal.
+
     Only the distinct cells are compared, and ``min_by`` reduces them map-side,
     so a single row (the winner) reaches the driver.
     """
     cells = landed.select("latitude", "longitude").distinct()
     d = great_circle(F.lit(float(latitude)), F.lit(float(longitude)), F.col("latitude"), F.col("longitude"))
-    order = F.struct(d.alias("d"), (-F.col("latitude")).alias("nlat"), F.col("longitude").alias("lon"))
+    here = (F.col("latitude") == float(latitude)) & (F.col("longitude") == float(longitude))
+    order = F.struct((~here).alias("elsewhere"), F.round(d, 12).alias("d"), (-F.col("latitude")).alias("nlat"), F.col("longitude").alias("lon"))
     row = cells.agg(F.min_by(F.struct("latitude", "longitude"), order).alias("cell")).first()
     if row is None or row["cell"] is None:
         return math.nan, math.nan

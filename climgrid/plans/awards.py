@@ -14,7 +14,7 @@ NORMALIZED_SQL = ("replace(replace(replace(replace(replace(recipient_name, ' AND
 TRIMMED_AMOUNT_SQL = r"regexp_replace(total_dollars_obligated, '^\s+|\s+$', '', 'g')"
 AMOUNT_SQL = (f"CASE WHEN regexp_matches({TRIMMED_AMOUNT_SQL}, "
               r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$') "
-              f"THEN TRY_CAST({TRIMMED_AMOUNT_SQL} AS DECIMAL(18,2)) END")
+              f"THEN TRY_CAST({TRIMMED_AMOUNT_SQL} AS DECIMAL(28,2)) END")
 DOMESTIC_SQL = "starts_with(country_of_product_or_service_origin, 'UNITED STATES')"
 FOREIGN_SQL = ("country_of_product_or_service_origin IS NOT NULL AND NOT "
                "starts_with(country_of_product_or_service_origin, 'UNITED STATES')")

@@ -9,25 +9,34 @@ the resolving shuffle moves only the relevant slice of the landed rows.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climgrid.functions.grid import SURFACE_VARIABLES, display_units, month_index, wrap_longitude
 from climgrid.operators import anomaly as A
-from climgrid.operators.resolve import resolve_surface, restrict_landed, surface_zonal_means, year_bounds
+from climgrid.operators.resolve import (SURFACE_KEYS, clustered, in_ranges, month_span, resolve_surface,
+                                        restrict_landed, surface_zonal_means, year_bounds)
 from climgrid.plans.sql import RESOLVED_PRESSURE_SQL, WRAPPED_LONGITUDE_SQL, with_surface
+from climgrid.sources.lake import StoredTables, read_months
 from climgrid.sources.tables import surface_landed
 
 FLAGSHIP = dict(variable="t2m", month=1, years=(1998, 2001), base_years=(1995, 1998))
 
 
-def resolved_surface(spark: SparkSession, folder: str, variables=SURFACE_VARIABLES,
+def resolved_surface(spark: SparkSession, folder: str | StoredTables, variables=SURFACE_VARIABLES,
                      start: dt.date | None = None, end: dt.date | None = None,
-                     months=None) -> DataFrame:
-    """The resolved surface table for the given variables, restricted before resolving."""
+                     months=None, spread=clustered("latitude", "longitude")) -> DataFrame:
+    """The resolved surface table for the given variables and months.
+
+    Read from the stored table where ``folder`` names one, else resolved from
+    the landed rows of these months.
+    """
+    if isinstance(folder, StoredTables):
+        return read_months(spark, folder.surface, (*SURFACE_KEYS, *variables), start, end, months)
     landed = restrict_landed(surface_landed(spark, folder), start, end, months)
-    return resolve_surface(landed, tuple(variables))
+    return resolve_surface(landed, tuple(variables), spread=spread)
 
 
 # --- anomaly maps -------------------------------------------------------------------------
@@ -197,9 +206,12 @@ GLOBAL_MEAN_SERIES_SQL = with_surface(
 def field_difference_job(spark: SparkSession, folder: str, variable: str = "t2m",
                          first: str = "1998-01-01", second: str = "1997-01-01") -> DataFrame:
     d1, d2 = dt.date.fromisoformat(first), dt.date.fromisoformat(second)
-    lo, hi = min(d1, d2), max(d1, d2)
-    resolved = resolved_surface(spark, folder, [variable], lo,
-                                dt.date(hi.year + (hi.month == 12), hi.month % 12 + 1, 1))
+    if isinstance(folder, StoredTables):
+        both = [read_months(spark, folder.surface, (*SURFACE_KEYS, variable), *month_span(d), [d.month]) for d in {d1, d2}]
+        resolved = reduce(DataFrame.union, both)
+    else:
+        landed = surface_landed(spark, folder).where(in_ranges([month_span(d1), month_span(d2)]))
+        resolved = resolve_surface(landed, (variable,))
     return A.field_difference(resolved, variable, first, second)
 
 
@@ -212,7 +224,7 @@ FIELD_DIFFERENCE_SQL = with_surface(
 
 
 def surface_zonal_means_job(spark: SparkSession, folder: str) -> DataFrame:
-    return surface_zonal_means(resolved_surface(spark, folder))
+    return surface_zonal_means(resolved_surface(spark, folder, spread=clustered("latitude", "date")))
 
 
 # Per latitude and month, plain means over longitude of every variable.

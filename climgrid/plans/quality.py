@@ -95,8 +95,7 @@ def month_manifest(landed: DataFrame, root: str, first: dt.date, last: dt.date)
                            & (F.col("time") < F.add_months(F.lit(e), 1).cast("timestamp_ntz")))
               .groupBy(date_of("time").alias("date"))
               .agg(F.count_distinct("source_file").alias("n_objects")))
-    path = F.format_string("%s/%s.nc", F.lit(root.rstrip("/") if root != "/" else ""),
-                           F.date_format("date", "yyyy-MM"))
+    path = F.concat(F.lit(f"{root}/"), F.date_format("date", "yyyy-MM"), F.lit(".nc"))
     return (months.join(counts, "date", "left")
             .select("date", path.alias("path"), F.coalesce("n_objects", F.lit(0)).cast("long").alias("n_objects")))
 

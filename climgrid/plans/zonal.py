@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from climgrid.functions.grid import PRESSURE_VARIABLES
 from climgrid.operators import anomaly as A
-from climgrid.operators.resolve import resolve_pressure, restrict_landed, year_bounds, zonal_means
+from climgrid.operators.resolve import ZONAL_KEYS, resolve_pressure, restrict_landed, year_bounds, zonal_means
 from climgrid.plans.sql import with_zonal
+from climgrid.sources.lake import StoredTables, read_months
 from climgrid.sources.tables import pressure_landed
 
 
 def resolved_zonal(spark: SparkSession, folder: str, variables=PRESSURE_VARIABLES, start=None, end=None,
                    months=None) -> DataFrame:
+    if isinstance(folder, StoredTables):
+        return read_months(spark, folder.zonal_means, (*ZONAL_KEYS, *variables), start, end, months)
     landed = restrict_landed(pressure_landed(spark, folder), start, end, months)
     return zonal_means(resolve_pressure(landed, tuple(variables)), tuple(variables))
 

@@ -71,11 +71,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(root.rstrip("/"), "climgrid", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def estimated_bytes(df) -> int:
-    """Catalyst's size estimate of a DataFrame's plan (file sizes for a scan, upper bounds above it)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def ship_code() -> None:
     """Send this package's functions to Python workers by value.
 

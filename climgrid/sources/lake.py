@@ -7,40 +7,28 @@ untouched; loading the same month twice leaves one copy.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import datetime as dt
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climgrid.session import estimated_bytes
-
-
-# Below this estimated size a partitioned write hashes rows over the shuffle partitions.
-SMALL_WRITE_BYTES = 1 << 30
-
-
 def with_year_month(df: DataFrame, date_col: str = "date") -> DataFrame:
     return df.withColumn("year", F.year(date_col)).withColumn("month", F.month(date_col))
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], mode: str = "overwrite",
-                      max_records_per_file: int | None = None) -> None:
+                      max_records_per_file: int | None = None, writers: int | None = None) -> None:
     """Write Parquet partitioned by ``partition_by``.
 
     In ``overwrite`` mode only the partitions present in ``df`` are replaced
     (dynamic partition overwrite). Rows are clustered by the partition columns
-    so each task writes few files. For a large input a rebalance hint lets
-    adaptive execution split a partition value that holds a large share of the
-    rows over several tasks; a small input (Catalyst's estimate below
-    ``SMALL_WRITE_BYTES``) is hashed over the shuffle partitions instead, so
-    its many small folders are written in parallel rather than by the single
-    task adaptive execution would coalesce it into.
+    so each task writes few files. Adaptive execution sizes the tasks and splits
+    a partition value that holds a large share of the rows; a caller that wants
+    many small folders written side by side names the number of ``writers``.
     """
-    if estimated_bytes(df) < SMALL_WRITE_BYTES:
-        fan_out = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        clustered = df.repartition(fan_out, *partition_by)
-    else:
-        clustered = df.hint("rebalance", *partition_by)
+    clustered = df.repartition(writers, *partition_by) if writers else df.hint("rebalance", *partition_by)
     writer = (clustered.write.mode(mode)
               .option("partitionOverwriteMode", "dynamic"))
     if max_records_per_file:
@@ -55,23 +43,42 @@ def write_months(df: DataFrame, path: str, date_col: str = "date",
                       max_records_per_file)
 
 
-def read_months(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read a month-partitioned table back with its original columns."""
-    return spark.read.parquet(path).select(*columns)
+def read_months(spark: SparkSession, path: str, columns: Sequence[str], start: dt.date | None = None,
+                end: dt.date | None = None, months: Iterable[int] | None = None) -> DataFrame:
+    """Read a month-partitioned table back with its original columns.
+
+    Of the dates in [start, end) and the listed calendar months, only the
+    ``year=/month=`` folders that can hold them are opened.
+    """
+    rows = spark.read.parquet(path)
+    if start is not None:
+        rows = rows.where((F.col("year") >= start.year) & (F.col("date") >= F.lit(start)))
+    if end is not None:
+        rows = rows.where((F.col("year") <= end.year) & (F.col("date") < F.lit(end)))
+    if months is not None:
+        rows = rows.where(F.col("month").isin(sorted({int(m) for m in months})))
+    return rows.select(*columns)
+
+
+@dataclass(frozen=True)
+class StoredTables:
+    """Folders of tables that the load jobs have stored.
+
+    Map, series and zonal jobs take it in place of the folder of landed tables:
+    they then read the resolved months they need instead of resolving them again.
+    """
+
+    surface: str | None = None
+    zonal_means: str | None = None
 
 
-def append_month(df: DataFrame, path: str, date_col: str = "date", month=None) -> None:
-    """Add one batch of months to a stored table.
+def append_month(df: DataFrame, path: str, month: dt.date, date_col: str = "date") -> None:
+    """Store the rows of one ``month`` in its folder of a table, replacing what the folder held.
 
-    The first batch creates the table; a later batch adds its months; a batch
-    holding a month already stored replaces that month's folder. When the
-    caller names the batch's single ``month`` (a date), its rows are written
-    straight into that month's ``year=/month=`` folder, with no shuffle and no
-    staging of partitions.
+    A row of any other month stops the job. The folder is written directly,
+    without staging other partitions.
     """
-    if month is None:
-        write_months(df, path, date_col)
-        return
     folder = f"{path.rstrip('/')}/year={month.year}/month={month.month}"
-    rows = df.where((F.year(date_col) == F.lit(month.year)) & (F.month(date_col) == F.lit(month.month)))
-    rows.coalesce(1).write.mode("overwrite").parquet(folder)
+    own = (F.year(date_col) == month.year) & (F.month(date_col) == month.month)
+    stray = F.raise_error(F.concat(F.lit(f"a row outside {month:%Y-%m}: "), F.coalesce(F.col(date_col).cast("string"), F.lit("NULL"))))
+    df.where(F.when(own, F.lit(True)).otherwise(stray)).hint("rebalance").write.mode("overwrite").parquet(folder)

@@ -165,8 +165,8 @@ class GridFile:
     def close(self) -> None:
         self.handle.close()
 
-    def read(self, name: str, index: int | None = None) -> np.ndarray:
-        """A whole variable, or its slab at ``index`` along the first axis."""
+    def read(self, name: str, index: int | None = None, second: int | None = None) -> np.ndarray:
+        """A whole variable, or its slab at ``index`` along the first axis (and ``second`` along the next)."""
         h = self.header
         if name not in h.variables:
             raise NetCDFError(f"{self.path}: no variable {name!r}")
@@ -181,6 +181,10 @@ class GridFile:
         inner = shape[1:]
         count = int(np.prod(inner, dtype=np.int64))
         start = var.begin + index * (h.record_size if h.is_record(var) else count * item)
+        if second is not None:
+            inner = inner[1:]
+            count = int(np.prod(inner, dtype=np.int64))
+            start += second * count * item
         data = self.handle.read_at(count * item, start)
         if len(data) != count * item:
             raise NetCDFError(f"{self.path}: data of {name!r} ends early")
@@ -220,25 +224,31 @@ def unpacked(raw: np.ndarray, attrs: dict) -> np.ndarray:
     return out
 
 
-def _time_steps(paths: pd.Series) -> pd.DataFrame:
+def _slabs(paths: pd.Series, axes: Sequence[str], variables: Sequence[str]) -> pd.DataFrame:
+    """(path, step, level) of every horizontal field; level is -1 in a file without levels."""
     rows = []
     for path in paths:
         f = GridFile(path)
         try:
-            n = f.header.shape(f.header.variables["time"])[0] if "time" in f.header.variables else 0
+            if absent := [v for v in ("time", *axes, *variables) if v not in f.header.variables]:
+                raise NetCDFError(f"{path}: no variable {', '.join(absent)}")
+            n = f.header.shape(f.header.variables["time"])[0]
+            levels = range(f.header.shape(f.header.variables[axes[0]])[0]) if len(axes) > 2 else [-1]
         finally:
             f.close()
-        rows += [(path, i) for i in range(n)]
-    return pd.DataFrame(rows, columns=["path", "step"])
+        rows += [(path, i, level) for i in range(n) for level in levels]
+    return pd.DataFrame(rows, columns=["path", "step", "level"])
 
 
 def _decode(batches, axes: Sequence[str], variables: Sequence[str]):
     import pyarrow as pa
     for batch in batches:
-        for path, step in zip(batch.column("path").to_pylist(), batch.column("step").to_pylist()):
+        for path, step, level in zip(*(batch.column(c).to_pylist() for c in ("path", "step", "level"))):
             f = GridFile(path)
             try:
                 coords = [f.read(a).astype("float64") for a in axes]
+                if level >= 0:
+                    coords[0] = coords[0][level:level + 1]
                 tvar = f.header.variables["time"]
                 when = decode_times(np.asarray([f.read("time")[int(step)]]), tvar.attrs.get("units", ""))[0]
                 mesh = np.meshgrid(*coords, indexing="ij")
@@ -246,11 +256,8 @@ def _decode(batches, axes: Sequence[str], variables: Sequence[str]):
                 n = mesh[0].size
                 cols["date"] = np.full(n, np.datetime64(when, "D"))
                 for v in variables:
-                    if v in f.header.variables:
-                        var = f.header.variables[v]
-                        cols[v] = unpacked(f.read(v, int(step)), var.attrs).ravel()
-                    else:
-                        cols[v] = np.full(n, np.nan)
+                    slab = f.read(v, int(step), int(level) if level >= 0 else None)
+                    cols[v] = unpacked(slab, f.header.variables[v].attrs).ravel()
             finally:
                 f.close()
             arrays = [pa.array(cols[c], from_pandas=True) for c in (*axes, "date", *variables)]
@@ -261,14 +268,16 @@ def ingest_grids(spark: SparkSession, paths: Sequence[str], axes: Sequence[str],
                  variables: Sequence[str], tasks: int | None = None) -> DataFrame:
     """Decode gridded files into rows (axes..., date, variables...); NaN and fill become NULL.
 
-    Headers are read in parallel to list the (file, time step) work items,
-    which are then spread round-robin over ``tasks`` partitions.
+    Headers are read in parallel to list the work items, one per file, time step
+    and level, which are then spread round-robin over ``tasks`` partitions. A file
+    without a ``time`` axis or one of the variables stops the job with its name.
     """
     ship_code()
     sc = spark.sparkContext
     files = spark.createDataFrame([(p,) for p in paths], "path string")
     files = files.repartition(max(1, min(len(paths), sc.defaultParallelism)))
-    steps = files.mapInPandas(lambda it: (_time_steps(pdf["path"]) for pdf in it), "path string, step int")
+    steps = files.mapInPandas(lambda it: (_slabs(pdf["path"], axes, variables) for pdf in it),
+                              "path string, step int, level int")
     steps = steps.repartition(tasks or sc.defaultParallelism)
     schema = ", ".join([f"{a} double" for a in axes] + ["date date"] + [f"{v} double" for v in variables])
     rows = steps.mapInArrow(lambda it: _decode(it, axes, variables), schema)

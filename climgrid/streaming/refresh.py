@@ -1,13 +1,11 @@
 """Keep the monthly tables current as landed objects arrive.
 
-A file stream over the landing folder feeds ``foreachBatch``. Each batch is
-reduced to the winning (landed_at, source_file, value) per key and variable
-and merged into a *state* table that keeps, for every key and variable, the
-provenance of the value it holds. Merging is a ``max`` over those structs, so
-it is idempotent and order-free: a replayed batch, a late object, a month
-arriving in pieces or a later correction all end in the same state as loading
-everything at once. Only the months a batch touches are rewritten (dynamic
-partition overwrite), in the state and in the published table.
+A file stream over the landing folder feeds ``foreachBatch``. A batch only says
+which months it touches: these are resolved again from everything in the
+landing folder and replace their folders of the published table. Nothing else
+is kept between batches, so a stop at any point loses nothing. The batch is
+replayed and writes the same months again, whatever state they were left in,
+and the result is that of loading everything at once.
 
 The streaming checkpoint records which files were processed; a restart
 resumes after the last committed batch and a run with no new files changes
@@ -16,14 +14,13 @@ nothing. ``trigger(availableNow=True)`` processes all available input and stops.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from climgrid.functions.grid import PRESSURE_VARIABLES, SURFACE_VARIABLES, date_of, usable
-from climgrid.operators.resolve import PRESSURE_KEYS, SURFACE_KEYS, ZONAL_KEYS
-from climgrid.sources.lake import with_year_month, write_partitioned
+from climgrid.functions.grid import date_of
+from climgrid.operators.resolve import in_ranges, month_span, resolve_pressure, resolve_surface, zonal_means
+from climgrid.sources.lake import write_months
 
 SURFACE_LANDED_SCHEMA = (
     "latitude double, longitude double, time timestamp_ntz, u10 double, v10 double, d2m double, "
@@ -33,81 +30,41 @@ PRESSURE_LANDED_SCHEMA = (
     "z double, o3 double, source_file string, landed_at timestamp_ntz")
 
 
-def _provenance(rows: DataFrame, keys: Sequence[str], variables: Sequence[str]) -> DataFrame:
-    """Per key, each variable's latest usable (landed_at, source_file, value) struct."""
-    keyed = rows.select(*[c for c in keys if c != "date"], date_of("time").alias("date"),
-                        "landed_at", "source_file", *variables)
-    return keyed.groupBy(*keys).agg(*[
-        F.max(F.when(usable(v), F.struct(F.col("landed_at").alias("landed_at"),
-                                         F.col("source_file").alias("source_file"),
-                                         F.col(v).alias("value")))).alias(v)
-        for v in variables])
-
-
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def rebuild_months(batch: DataFrame, landing: DataFrame, target_path: str,
+                   resolve: Callable[[DataFrame], DataFrame]) -> int:
+    """Resolve the months that a batch touches from all landed rows and replace them in the target.
 
+    The months become ``time`` ranges that are pushed into the scan of the
+    landing folder. Returns the number of months rewritten.
+    """
+    touched = batch.where("time is not null").select(date_of("time").alias("date")).distinct().collect()
+    if touched:
+        write_months(resolve(landing.where(in_ranges([month_span(r["date"]) for r in touched]))), target_path)
+    return len(touched)
 
-def merge_batch(batch: DataFrame, state_path: str, target_path: str, keys: Sequence[str],
-                variables: Sequence[str], publish: Callable[[DataFrame], DataFrame]) -> int:
-    """Merge one batch of landed rows into the state and republish the months it touches.
 
-    Returns the number of months rewritten.
-    """
-    spark = batch.sparkSession
-    fresh = _provenance(batch, keys, variables)
-    months = [r["date"] for r in fresh.select("date").distinct().collect()]
-    if not months:
-        return 0
-    merged = fresh
-    if _path_exists(spark, state_path):
-        touched = sorted({d.year * 100 + d.month for d in months})
-        in_touched = (F.col("year") * 100 + F.col("month")).isin(touched)
-        old = spark.read.parquet(state_path).where(in_touched).select(*keys, *variables)
-        merged = (fresh.unionByName(old).groupBy(*keys)
-                  .agg(*[F.max(v).alias(v) for v in variables]))
-    # The merged months are read from the state folder they replace: cut the
-    # lineage first (reliable checkpoint in the shared checkpoint folder).
-    merged = merged.checkpoint(eager=True)
-    write_partitioned(with_year_month(merged), state_path, ["year", "month"], mode="overwrite")
-    write_partitioned(with_year_month(publish(merged)), target_path, ["year", "month"], mode="overwrite")
-    return len(months)
-
-
-def surface_values(state: DataFrame) -> DataFrame:
-    """Published surface rows: each variable's winning value."""
-    return state.select(*SURFACE_KEYS, *[F.col(v)["value"].alias(v) for v in SURFACE_VARIABLES])
-
-
-def zonal_values(state: DataFrame) -> DataFrame:
-    """Published zonal means: plain means over longitude of the winning values."""
-    return state.groupBy(*ZONAL_KEYS).agg(*[F.avg(F.col(v)["value"]).alias(v) for v in PRESSURE_VARIABLES])
-
-
-def _run(spark: SparkSession, landing: str, schema: str, checkpoint: str, handler,
-         max_files_per_trigger: int | None) -> None:
+def _run(spark: SparkSession, landing: str, schema: str, target: str, checkpoint: str,
+         resolve: Callable[[DataFrame], DataFrame], max_files_per_trigger: int | None) -> None:
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+
+    def handler(batch: DataFrame, epoch_id: int) -> None:
+        rebuild_months(batch, batch.sparkSession.read.schema(schema).parquet(landing), target, resolve)
+
     query = (reader.parquet(landing).writeStream.foreachBatch(handler)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
-def refresh_surface_monthly(spark: SparkSession, landing: str, target: str, state: str, checkpoint: str,
+def refresh_surface_monthly(spark: SparkSession, landing: str, target: str, checkpoint: str,
                             max_files_per_trigger: int | None = None) -> None:
     """Process every newly landed surface file into the monthly surface table, then stop."""
-    def handler(batch: DataFrame, epoch_id: int) -> None:
-        merge_batch(batch, state, target, SURFACE_KEYS, SURFACE_VARIABLES, surface_values)
-    _run(spark, landing, SURFACE_LANDED_SCHEMA, checkpoint, handler, max_files_per_trigger)
+    _run(spark, landing, SURFACE_LANDED_SCHEMA, target, checkpoint, resolve_surface, max_files_per_trigger)
 
 
-def refresh_zonal_means_monthly(spark: SparkSession, landing: str, target: str, state: str, checkpoint: str,
+def refresh_zonal_means_monthly(spark: SparkSession, landing: str, target: str, checkpoint: str,
                                 max_files_per_trigger: int | None = None) -> None:
     """Process every newly landed pressure-level file into the zonal-mean table, then stop."""
-    def handler(batch: DataFrame, epoch_id: int) -> None:
-        merge_batch(batch, state, target, PRESSURE_KEYS, PRESSURE_VARIABLES, zonal_values)
-    _run(spark, landing, PRESSURE_LANDED_SCHEMA, checkpoint, handler, max_files_per_trigger)
+    _run(spark, landing, PRESSURE_LANDED_SCHEMA, target, checkpoint, lambda rows: zonal_means(resolve_pressure(rows)),
+         max_files_per_trigger)

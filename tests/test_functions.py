@@ -77,3 +77,17 @@ def test_same_first_char(spark):
     df = spark.createDataFrame([("ABINC", "ALPHA"), ("AandB", "alpha"), ("", ""), (None, "A"), (" X", " Y")],
                                "a string, b string")
     assert [r[0] for r in df.select(same_first_char("a", "b")).collect()] == [True, False, True, False, True]
+
+
+def test_large_amounts_are_kept(spark):
+    from climgrid.functions.text import amount_problem, parse_amount
+    rows = spark.createDataFrame([("1e17",), ("123456789012345678.905",), ("n/a",)], "amount string")
+    got = [tuple(map(str, r)) for r in rows.select(parse_amount("amount"), amount_problem("amount")).collect()]
+    assert got == [("100000000000000000.00", "None"), ("123456789012345678.91", "None"), ("None", "unparsable")]
+
+
+def test_nearest_cell_breaks_ties_by_the_smaller_longitude(spark):
+    from climgrid.operators.subset import nearest_cell
+    cells = spark.createDataFrame([(50.0, 4.0), (50.0, 4.5), (49.0, 4.0)], "latitude double, longitude double")
+    assert nearest_cell(cells, 50.0, 4.25) == (50.0, 4.0)
+    assert nearest_cell(cells, 50.0, 4.5) == (50.0, 4.5)

@@ -1,7 +1,8 @@
 """Physical plans: pushed filters, pruned columns, few exchanges, no Python in the hot path."""
 
-from climgrid.operators import resolve
-from climgrid.plans import awards, climate, zonal
+from climgrid.plans import awards, climate, loads, zonal
+from climgrid.sources.lake import StoredTables
+from tests.conftest import normalized
 
 
 def plan_text(df):
@@ -10,19 +11,32 @@ def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def test_flagship_plan(spark, sf_small, monkeypatch):
-    # plan as for a large input: landed objects ranked and broadcast, hash aggregates throughout
-    monkeypatch.setattr(resolve, "RANK_ABOVE_BYTES", 0)
+def test_flagship_plan(spark, sf_small):
     text = plan_text(climate.anomaly_map_job(spark, sf_small))
     assert "PushedFilters: [IsNotNull(time), GreaterThanOrEqual(time,1995-01-01T00:00)" in text
     assert "ReadSchema: struct<latitude:double,longitude:double,time:timestamp_ntz,t2m:double," in text
     assert "u10" not in text
     assert "ArrowEvalPython" not in text and "BatchEvalPython" not in text and "PythonUDF" not in text
-    # over the landed rows: one shuffle to resolve cell-months, one to group cells;
-    # the ranked objects reach the rows through a broadcast, and every aggregate is hash-based
-    assert text.count("Exchange hashpartitioning(latitude") == 2
-    assert "BroadcastHashJoin [landed_at" in text
-    assert "SortAggregate" not in text
+    # one shuffle, on the cell, serves both the resolution and the means
+    assert text.count("Exchange") == 1 and "Exchange hashpartitioning(latitude" in text
+
+
+def test_map_over_the_stored_table_opens_only_its_months(spark, sf_small, tmp_path):
+    stored = StoredTables(surface=str(tmp_path / "surface"))
+    loads.load_surface_months(spark, sf_small, stored.surface)
+    from_stored = climate.anomaly_map_job(spark, stored)
+    text = plan_text(from_stored)
+    filters = text[text.index("PartitionFilters: ["):text.index("PushedFilters")]
+    assert "year" in filters and "month" in filters
+    rows = lambda df: normalized([r.asDict() for r in df.collect()], df.columns)
+    assert rows(from_stored) == rows(climate.anomaly_map_job(spark, sf_small))
+    assert rows(climate.field_difference_job(spark, stored)) == rows(climate.field_difference_job(spark, sf_small))
+
+
+def test_difference_reads_two_months(spark, sf_small, capsys):
+    climate.field_difference_job(spark, sf_small, first="1980-01-01", second="2019-01-01").explain("formatted")
+    text = capsys.readouterr().out
+    assert "LessThan(time,1980-02-01T00:00)" in text and "GreaterThanOrEqual(time,2019-01-01T00:00)" in text
 
 
 def test_zonal_map_plan_prunes_variables(spark, sf_small):
@@ -35,9 +49,3 @@ def test_award_totals_single_pass(spark, sf_small):
     text = plan_text(awards.contract_totals_by_origin_job(spark, sf_small))
     assert text.count("Scan parquet") == 1
     assert "ReadSchema: struct<total_dollars_obligated:string,country_of_product_or_service_origin:string>" in text
-
-
-def test_small_input_orders_by_struct(spark, sf_small):
-    text = plan_text(climate.anomaly_map_job(spark, sf_small))
-    assert "BroadcastHashJoin" not in text
-    assert text.count("Exchange hashpartitioning(latitude") == 2

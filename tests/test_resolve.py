@@ -67,14 +67,3 @@ def test_month_filter_pushes_time_range_into_scan(spark, sf_small):
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in text and "GreaterThanOrEqual(time" in text and "LessThan(time" in text
     assert "ReadSchema: struct<latitude:double,longitude:double,time:timestamp_ntz,t2m:double," in text
-
-
-def test_ranked_and_struct_orderings_agree(spark, sf_medium, monkeypatch):
-    from climgrid import operators
-    from climgrid.sources.tables import surface_landed
-    landed = surface_landed(spark, sf_medium)
-    small = sorted(resolve_surface(landed).collect())
-    monkeypatch.setattr(operators.resolve, "RANK_ABOVE_BYTES", 0)
-    ranked_plan = resolve_surface(landed)
-    assert "object_rank" in ranked_plan._jdf.queryExecution().optimizedPlan().toString()
-    assert sorted(ranked_plan.collect()) == small

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from climgrid.llm.rows import slices, texts_of
+from climgrid.llm.rows import hashed_sample, slices, texts_of
 from climgrid.session import ship_code
 
 UNKNOWN = "unknown"
@@ -119,7 +119,7 @@ def fit_licences(docs: DataFrame, templates: dict[str, tuple[str, ...]] = TEMPLA
     families = tuple(templates)
     shingles = {f: [_shingles(_words(t)) for t in texts] for f, texts in templates.items()}
     random = np.random.default_rng(seed)
-    rows = docs.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows).select(F.col("text").cast("string")).collect()
+    rows = hashed_sample(docs.select("doc_id", F.col("text").cast("string")), "doc_id", fit_rows).select("text").collect()
     paragraphs = [w for (t,) in rows for line in (t or "").split("\n") if (w := _words(line))]
     other = [w for w in paragraphs if not any(_shingles(w) & s for known in shingles.values() for s in known)]
     filler = [w for p in other[:2000] for w in p] or [b"text"]

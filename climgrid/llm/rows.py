@@ -64,6 +64,17 @@ def fold(doc_id: str = "doc_id"):
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % FOLDS
 
 
+def hashed_sample(rows: DataFrame, key: str, n: int) -> DataFrame:
+    """About the first ``n`` rows, and no more, by the hash of their key, in that order.
+
+    The hash is cut at a bound that fits the number of rows, so what the tasks
+    hand on to be sorted stays near ``n`` rows however many tasks there are.
+    """
+    share = min(1.0, (1.2 * n + 100) / max(1, rows.count()))
+    bound = min(2**63 - 1, int(2**64 * share) - 2**63)
+    return rows.where(F.xxhash64(key) <= bound).orderBy(F.xxhash64(key), key).limit(n)
+
+
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, fit_rows: int | None = None) -> DataFrame:
     """(doc_id, text, label) of the documents labelled 0 or 1 outside fold 0.
 
@@ -73,6 +84,6 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, fit_rows: int
     chosen = (labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(label).cast("int").alias("label"))
               .where(F.col("label").isin(0, 1) & (fold() != 0)).dropDuplicates(["doc_id"]))
     if fit_rows:
-        chosen = F.broadcast(chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows))
+        chosen = F.broadcast(hashed_sample(chosen, "doc_id", fit_rows))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return texts.join(chosen, "doc_id")

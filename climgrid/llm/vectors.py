@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from climgrid.llm.components import connected_components, split_large_buckets, star_links
+from climgrid.llm.rows import hashed_sample
 from climgrid.session import checkpoint_root, ship_code
 
 SEGMENTS = 7
@@ -112,7 +113,7 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.98, fit_rows: int =
                          & ~F.exists(value, lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf"))))
     good = good.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("label").cast("long").alias("label"),
                        value.cast("array<float>").alias("embedding"))
-    sample = [r[0] for r in good.orderBy(F.xxhash64("vec_id"), "vec_id").limit(fit_rows).select("embedding").collect()]
+    sample = [r[0] for r in hashed_sample(good, "vec_id", fit_rows).select("embedding").collect()]
     usual = Counter(map(len, sample)).most_common(1)[0][0] if sample else 1
     points = np.array([v for v in sample if len(v) == usual], np.float64).reshape(-1, usual)
     mean, projection = fit_rotation(points / np.linalg.norm(points, axis=1, keepdims=True)) if sample else (0, np.zeros((1, 1)))

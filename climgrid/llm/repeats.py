@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import chain
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ ANCHOR = 10
 BASE = 0x9E3779B97F4A7C15
 MIX = np.uint64(0xD6E8FEB86659FD93)
 PLACE_BITS = np.uint64(20)
+START_BITS = 32
 
 
 def _rolled(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -70,11 +72,16 @@ def _anchors(ids: np.ndarray, texts: list[bytes]) -> pa.RecordBatch:
     return pa.record_batch([pa.array(values), lists], ["anchor", "holders"])
 
 
+def _checksums(texts: list[bytes]) -> np.ndarray:
+    """31 bits of each text, moved above a window's start: they tell apart texts that share an id."""
+    return np.fromiter((crc32(t) >> 1 for t in texts), np.int64, len(texts)) << START_BITS
+
+
 def _candidates(ids: np.ndarray, texts: list[bytes], anchors: np.ndarray) -> pa.RecordBatch:
     """Windows whose anchor repeats. Only the earliest of equal ones is left to be compared with other tasks'."""
     window, anchor, text, start = _windows(texts)
     may = np.isin((anchor >> PLACE_BITS).view(np.int64), anchors)
-    window, doc, start = window[may], ids[text[may]], start[may]
+    window, doc, start = window[may], ids[text[may]], _checksums(texts)[text[may]] | start[may]
     order = np.lexsort((start, doc, window))
     head = np.ones(len(order), bool)
     head[1:] = window[order][1:] != window[order][:-1]
@@ -83,7 +90,7 @@ def _candidates(ids: np.ndarray, texts: list[bytes], anchors: np.ndarray) -> pa.
     again = (doc != doc[first]) | (start != start[first])
     spread = (window + doc.view(np.uint64) * MIX + start.view(np.uint64)) * MIX
     return pa.record_batch([pa.array(np.where(again, spread, window).view(np.int64)), pa.array(again), pa.array(doc),
-                            pa.array(start.astype(np.int32))], ["window", "again", "doc_id", "start"])
+                            pa.array(start)], ["window", "again", "doc_id", "start"])
 
 
 def _identified(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -98,8 +105,10 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     whose anchor repeats go on, since no other window can. The second compares
     the hashes of those windows. Both combine what a task holds before the
     shuffle: a passage found in a third of all documents arrives as one row from
-    each batch of documents. Rows that share an id count as one document; rows
-    without an id are left alone.
+    each batch of documents. Rows that repeat an id and its text count as one
+    document; different texts of one id follow each other in the order of their
+    checksums, which stand above the lower 32 bits of a start. Rows without an id
+    are left alone.
     """
     ship_code()
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -121,15 +130,16 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
                 .groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")))
     order = F.rank().over(W.partitionBy("window", "again").orderBy("doc_id", "start"))
     return (texts.join(repeated, "doc_id", "left")
-            .mapInArrow(find_candidates, "window long, again boolean, doc_id long, start int")
+            .mapInArrow(find_candidates, "window long, again boolean, doc_id long, start long")
             .withColumn("place", order).where("again or place > 1")
             .groupBy("doc_id").agg(F.collect_set("start").alias("starts")))
 
 
-def _kept(text: bytes, starts: np.ndarray | None) -> tuple[int, int, bytes]:
+def _kept(text: bytes, checksum: int, starts: np.ndarray | None) -> tuple[int, int, bytes]:
     words = text.split()
     if starts is None:
         return len(words), 0, b" ".join(words)
+    starts = starts[starts >> START_BITS << START_BITS == checksum] - checksum
     cover = np.zeros(len(words) + 1, np.int64)
     cover[starts] += 1
     cover[starts + WINDOW] -= 1
@@ -151,7 +161,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for part in slices(batch, "text"):
                 found = [None if s is None else np.array(s) for s in part.column("starts").to_pylist()]
-                n, gone, text = zip(*map(_kept, texts_of(part.column("text")), found))
+                texts = texts_of(part.column("text"))
+                n, gone, text = zip(*map(_kept, texts, _checksums(texts).tolist(), found))
                 yield pa.record_batch([part.column("doc_id"), pa.array(n, pa.int64()), pa.array(gone, pa.int64()),
                                        pa.array(text, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "text"])
 

@@ -38,6 +38,14 @@ def test_repeated_passages_match_brute_force(spark):
     assert sum(n for _, n, _ in expected.values()) > 500
 
 
+def test_texts_that_share_an_id_keep_their_own_words(spark):
+    passage = " ".join(f"w{i}" for i in range(40))
+    rows = [(1, passage), (2, "a b " + passage), (2, "short one"), (2, "short one"), (2, None), (3, passage)]
+    docs = spark.createDataFrame([(*r, "") for r in rows], DOCS).repartition(3)
+    found = sorted((r.doc_id, r.text) for r in repeats.remove_repeats(docs).collect())
+    assert found == [(1, passage), (2, ""), (2, "a b"), (2, "short one"), (2, "short one"), (3, "")]
+
+
 def test_no_documents(spark):
     empty = spark.createDataFrame([], DOCS)
     assert repeats.remove_repeats(empty).count() == 0

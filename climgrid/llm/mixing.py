@@ -142,6 +142,7 @@ def take_mix(docs: DataFrame, mixed: DataFrame) -> DataFrame:
 
     Rows that repeat an id are each taken as often as the one taken most.
     """
-    times = mixed.groupBy(F.col("doc_id").alias("_taken_id")).agg(F.max("copies").alias("_taken")).where("_taken > 0")
-    return (docs.join(times, F.col("doc_id").eqNullSafe(F.col("_taken_id")))
-            .withColumn("_taken", F.explode(F.sequence(F.lit(1), F.col("_taken")))).select(*(docs[c] for c in docs.columns)))
+    times = mixed.groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("times")).where("times > 0")
+    return (docs.select("doc_id", F.struct(*docs.columns).alias("doc"))
+            .join(times, F.col("doc_id").eqNullSafe(F.col("taken_id")))
+            .select("doc", F.explode(F.sequence(F.lit(1), F.col("times")))).select("doc.*"))

@@ -33,7 +33,7 @@ def shuffle_into_shards(records: DataFrame, size: Column, shards: int = 16, seed
               .withColumn("start", F.sum("n").over(W.orderBy("bucket")) - F.col("n"))
               .withColumn("rows", F.sum("n").over(W.partitionBy())).drop("n"))
     mixed = (records.select(bucket.alias("bucket"), F.struct(F.xxhash64(F.lit(seed), F.col(key)).alias("at"),
-                                                             *(records[c] for c in columns)).alias("row"))
+                                                             F.struct(*columns).alias("record")).alias("row"))
              .repartition(2 * buckets, "bucket")
              .groupBy("bucket").agg(F.sort_array(F.collect_list("row")).alias("rows_of"))
              .sortWithinPartitions("bucket")
@@ -42,7 +42,7 @@ def shuffle_into_shards(records: DataFrame, size: Column, shards: int = 16, seed
     long_part = more * (each + 1)
     in_long = at < long_part
     return (mixed.join(starts, "bucket")
-            .select(*(F.col("row")[c].alias(c) for c in columns),
+            .select(*(F.col("row")["record"][c].alias(c) for c in columns),
                     F.when(in_long, F.floor(at / (each + 1))).otherwise(more + F.floor((at - long_part) / each)).cast("int").alias("shard"),
                     F.when(in_long, at % (each + 1)).otherwise((at - long_part) % each).cast("long").alias("slot")))
 

@@ -63,6 +63,16 @@ def test_shards_hold_every_row_once(spark):
     assert sorted(map(str, rows)) == sorted(map(str, sharded.collect()))
 
 
+def test_columns_named_like_intermediate_ones_survive(spark):
+    names = ["at", "row", "record", "bucket", "place", "start", "n", "doc", "times", "taken_id", "copies"]
+    docs = corpus(spark).limit(50).withColumns({n: F.lit("own") for n in names})
+    sharded = sharding.shuffle_into_shards(docs, sharding.text_bytes(), shards=4)
+    mixed = mixing.take_mix(docs, mixing.mix(docs))
+    assert mixed.columns == docs.columns
+    for out in (sharded, mixed):
+        assert out.select(*names).distinct().collect() == [tuple(["own"] * len(names))]
+
+
 def test_few_and_no_rows(spark):
     docs = corpus(spark)
     few = sharding.shuffle_into_shards(docs.limit(3), sharding.text_bytes(), shards=16).collect()

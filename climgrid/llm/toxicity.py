@@ -17,6 +17,8 @@ FEATURE_BITS = 20
 #: ASCII letters to lower case; ASCII signs other than letters and digits to blanks.
 _PLAIN = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256)).lower()
 _CHUNK = 1 << 17
+#: The labelled sample is fetched in so many parts, one after another.
+FIT_PARTS = 16
 
 
 def features(text: bytes) -> np.ndarray:
@@ -95,11 +97,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = 16_000, epo
                                       ["doc_id", "features", "label"])
 
     rows = (labelled_texts(docs, labels, "toxic", fit_rows)
-            .mapInArrow(hashed, "doc_id long, features binary, label int").toArrow())
-    ids, labelled = rows["doc_id"].to_pylist(), rows["label"].to_pylist()
-    order = sorted(range(len(ids)), key=lambda i: (crc32(str(ids[i]).encode()), ids[i]))
-    return ftrl([(np.frombuffer(rows["features"][i].as_buffer(), np.uint32), labelled[i]) for i in order],
-                epochs, alpha, beta, l1, l2)
+            .mapInArrow(hashed, "doc_id long, features binary, label int").repartition(FIT_PARTS))
+    learned = sorted(rows.toLocalIterator(), key=lambda r: (crc32(str(r.doc_id).encode()), r.doc_id, r.features))
+    return ftrl([(np.frombuffer(r.features, np.uint32), r.label) for r in learned], epochs, alpha, beta, l1, l2)
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:

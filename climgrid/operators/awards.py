@@ -155,6 +155,52 @@ def dedupe_award_actions(awards: DataFrame) -> DataFrame:
     return awards.dropDuplicates(["action_key"])
 
 
+def award_balances(awards: DataFrame) -> DataFrame:
+    """One row per award: its actions, net and taken-back dollars, dates, and the names on its latest action.
+
+    Copies of an action count once. The latest action is the one with the largest
+    date, then modification number, then last-modified date, then key.
+    """
+    amount = parse_amount(AMOUNT)
+    latest = F.max_by(F.struct(NAME, "awarding_agency_name"),
+                      F.struct("action_date", "modification_number", "last_modified_date", "action_key"))
+    return (dedupe_award_actions(awards).groupBy("award_piid")
+            .agg(F.count(F.lit(1)).alias("n_actions"), F.min("action_date").alias("first_action_date"),
+                 F.max("action_date").alias("last_action_date"), total_of(amount).alias("total_obligated"),
+                 total_of(F.when(amount < 0, amount)).alias("deobligated"), latest.alias("latest"))
+            .select("award_piid", "n_actions", "first_action_date", "last_action_date", "total_obligated",
+                    "deobligated", f"latest.{NAME}", "latest.awarding_agency_name"))
+
+
+def fiscal_year(date) -> F.Column:
+    """Year of a yyyy-MM-dd text, the next one from October on; NULL if it is no such date."""
+    day = F.when(F.col(date).rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.col(date).try_cast("date"))
+    return F.year(F.add_months(day, 3))
+
+
+def agency_year_spend(awards: DataFrame) -> DataFrame:
+    """Spending per fiscal year and agency, and per fiscal year over all agencies (agency NULL).
+
+    Rows are first totalled per recipient, so that an agency or recipient with
+    most of the rows is combined before any shuffle; recipients are then counted
+    and ranked from those totals.
+    """
+    amount = parse_amount(AMOUNT)
+    sums = ("total_obligated", "domestic_obligated", "foreign_obligated")
+    per_agency = (awards.groupBy(fiscal_year("action_date").alias("fiscal_year"), F.lit(False).alias("every"),
+                                 F.col("awarding_agency_name").alias("agency"), normalize_name(NAME).alias("recipient"))
+                  .agg(F.count(F.lit(1)).alias("n_contracts"), total_of(amount).alias(sums[0]),
+                       total_of(F.when(is_domestic(), amount)).alias(sums[1]),
+                       total_of(F.when(is_foreign(), amount)).alias(sums[2])))
+    overall = (per_agency.groupBy("fiscal_year", F.lit(True).alias("every"), F.lit(None).cast("string").alias("agency"), "recipient")
+               .agg(F.sum("n_contracts").alias("n_contracts"), *[total_of(s).alias(s) for s in sums]))
+    ranked = F.when(F.col("recipient").isNotNull() & F.col(sums[0]).isNotNull(), F.struct(-F.col(sums[0]), F.col("recipient")))
+    return (per_agency.unionByName(overall).groupBy("fiscal_year", "every", "agency")
+            .agg(F.sum("n_contracts").alias("n_contracts"), *[total_of(s).alias(s) for s in sums],
+                 F.count(F.lit(1)).alias("n_recipients"), F.min_by("recipient", ranked).alias("top_recipient"))
+            .drop("every"))
+
+
 def amount_quarantine(awards: DataFrame) -> DataFrame:
     """Rows whose amount is missing or unreadable, with the reason."""
     reason = amount_problem(AMOUNT)

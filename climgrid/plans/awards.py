@@ -174,6 +174,39 @@ AWARD_AMOUNT_QUARANTINE_SQL = (
     f"FROM award_actions WHERE ({AMOUNT_SQL}) IS NULL")
 
 
+def award_balances_job(spark: SparkSession, folder: str) -> DataFrame:
+    return W.award_balances(award_actions(spark, folder))
+
+
+# Per award: actions, dates, sums and the names on the latest action.
+AWARD_BALANCES_SQL = (
+    f"WITH a AS (SELECT *, {AMOUNT_SQL} AS amount, row_number() OVER (PARTITION BY award_piid ORDER BY action_date DESC, "
+    "modification_number DESC, last_modified_date DESC, action_key DESC) AS place FROM (SELECT DISTINCT * FROM award_actions)) "
+    "SELECT award_piid, count(*) AS n_actions, min(action_date) AS first_action_date, max(action_date) AS last_action_date, "
+    "CAST(sum(amount) AS DECIMAL(28,2)) AS total_obligated, "
+    "CAST(sum(amount) FILTER (WHERE amount < 0) AS DECIMAL(28,2)) AS deobligated, "
+    "max(recipient_name) FILTER (WHERE place = 1) AS recipient_name, "
+    "max(awarding_agency_name) FILTER (WHERE place = 1) AS awarding_agency_name FROM a GROUP BY award_piid")
+
+
+def agency_year_spend_job(spark: SparkSession, folder: str) -> DataFrame:
+    return W.agency_year_spend(award_actions(spark, folder))
+
+
+# Per fiscal year and agency, and per fiscal year for all agencies together.
+AGENCY_YEAR_SPEND_SQL = (
+    "WITH a AS (SELECT TRY_CAST(action_date AS DATE) AS day, awarding_agency_name AS agency, "
+    f"{NORMALIZED_SQL} AS recipient, {AMOUNT_SQL} AS amount, {DOMESTIC_SQL} AS home, {FOREIGN_SQL} AS abroad FROM award_actions), "
+    "b AS (SELECT *, CAST(year(day) + (month(day) >= 10)::INT AS INTEGER) AS fiscal_year FROM a), "
+    "c AS (SELECT false AS every, * FROM b UNION ALL SELECT true, * REPLACE (NULL AS agency) FROM b), "
+    "d AS (SELECT fiscal_year, every, agency, recipient, count(*) AS n, sum(amount) AS t, sum(amount) FILTER (WHERE home) AS h, "
+    "sum(amount) FILTER (WHERE abroad) AS f FROM c GROUP BY ALL) "
+    "SELECT fiscal_year, agency, CAST(sum(n) AS BIGINT) AS n_contracts, CAST(sum(t) AS DECIMAL(28,2)) AS total_obligated, "
+    "CAST(sum(h) AS DECIMAL(28,2)) AS domestic_obligated, CAST(sum(f) AS DECIMAL(28,2)) AS foreign_obligated, "
+    "count(*) AS n_recipients, (array_agg(recipient ORDER BY t DESC, recipient) "
+    "FILTER (WHERE recipient IS NOT NULL AND t IS NOT NULL))[1] AS top_recipient FROM d GROUP BY fiscal_year, every, agency")
+
+
 # Every award row with its recipient name normalised.
 CLEANED_AWARDS_SQL = (
     "SELECT action_key, award_piid, modification_number, action_date, last_modified_date, "

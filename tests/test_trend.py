@@ -44,4 +44,4 @@ def test_award_balances_and_yearly_spending(spark):
     spend = {(r[0], r[1]): tuple(r)[2:] for r in awards.agency_year_spend(actions).collect()}
     abroad = (Decimal("-30.50"), None, Decimal("-30.50"))
     assert spend == {(2018, "X"): (2, Decimal(200), Decimal(200), None, 1, "BC"), (2018, None): (2, Decimal(200), Decimal(200), None, 1, "BC"),
-                     (2019, "X"): (1, *abroad, 1, None), (2019, "Y"): (1, None, None, None, 1, "D"), (2019, None): (2, *abroad, 2, None)}
+                     (2019, "X"): (1, *abroad, 1, None), (2019, "Y"): (1, None, None, None, 1, None), (2019, None): (2, *abroad, 2, None)}

@@ -17,8 +17,6 @@ FEATURE_BITS = 20
 #: ASCII letters to lower case; ASCII signs other than letters and digits to blanks.
 _PLAIN = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256)).lower()
 _CHUNK = 1 << 17
-#: The labelled sample is fetched in so many parts, one after another.
-FIT_PARTS = 16
 
 
 def features(text: bytes) -> np.ndarray:
@@ -80,9 +78,10 @@ def ftrl(rows: list[tuple[np.ndarray, int]], epochs: int, alpha: float, beta: fl
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = 16_000, epochs: int = 3, alpha: float = 2.0,
                  beta: float = 1.0, l1: float = 12.0, l2: float = 0.1) -> ToxicityModel:
-    """Learn from at most ``fit_rows`` labelled documents outside fold 0, hashed on the executors.
+    """Learn from at most ``fit_rows`` labelled documents outside fold 0.
 
-    FTRL is a sequential method, so the bounded sample is learned in one place;
+    FTRL is a sequential method, so one task learns from the bounded sample, as
+    features hashed where the texts lie, and hands on the non-zero weights alone;
     a few thousand rows settle the weights of the words that matter. Rows are
     taken in the order of their hashed ids, so a rerun gives the same weights.
     Without labelled rows the model scores every text 0.5.
@@ -96,10 +95,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = 16_000, epo
                 yield pa.record_batch([part.column("doc_id"), pa.array(sets, pa.binary()), part.column("label")],
                                       ["doc_id", "features", "label"])
 
-    rows = (labelled_texts(docs, labels, "toxic", fit_rows)
-            .mapInArrow(hashed, "doc_id long, features binary, label int").repartition(FIT_PARTS))
-    learned = sorted(rows.toLocalIterator(), key=lambda r: (crc32(str(r.doc_id).encode()), r.doc_id, r.features))
-    return ftrl([(np.frombuffer(r.features, np.uint32), r.label) for r in learned], epochs, alpha, beta, l1, l2)
+    def learned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns))]
+        rows.sort(key=lambda row: (crc32(str(row[0]).encode()), row))
+        model = ftrl([(np.frombuffer(found, np.uint32), label) for _, found, label in rows], epochs, alpha, beta, l1, l2)
+        yield pa.record_batch([pa.array([model.index.tobytes()]), pa.array([model.weight.tobytes()]), pa.array([model.bias])],
+                              ["place", "weight", "bias"])
+
+    fitted = (labelled_texts(docs, labels, "toxic", fit_rows)
+              .mapInArrow(hashed, "doc_id long, features binary, label int").repartition(1)
+              .mapInArrow(learned, "place binary, weight binary, bias double").first())
+    if fitted is None:
+        return ftrl([], epochs, alpha, beta, l1, l2)
+    return ToxicityModel(np.frombuffer(fitted.place, np.uint32), np.frombuffer(fitted.weight, np.float32), fitted.bias)
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from climgrid.functions.grid import FILL_MAGNITUDE, SURFACE_VARIABLES, date_of
@@ -40,17 +40,22 @@ def landing_audit(landed: DataFrame) -> DataFrame:
     A cell-month of an object is overridden when another object holds the same
     cell and month with a later ``landed_at`` (ties: larger ``source_file``).
     Rows are reduced per (object, cell, time) and per (object, cell, month)
-    before the window over each cell-month, so the window sees one row per
-    object and cell-month whatever the number of repeats.
+    before the objects of a cell-month are compared, so each has one entry
+    there whatever the number of repeats. One exchange on the cell serves all
+    three steps; a second one gathers the totals per object.
     """
-    per_time = (landed.groupBy("source_file", "latitude", "longitude", "time")
+    per_time = (landed.select("source_file", "latitude", "longitude", "time", "landed_at")
+                .repartition("latitude", "longitude").groupBy("source_file", "latitude", "longitude", "time")
                 .agg(F.count(F.lit(1)).alias("n"), F.max("landed_at").alias("landed_at")))
     per_month = (per_time.groupBy("source_file", "latitude", "longitude", date_of("time").alias("date"))
                  .agg(F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"),
                       F.max("landed_at").alias("landed_at")))
-    cell_month = Window.partitionBy("latitude", "longitude", "date")
     me = F.struct("landed_at", "source_file")
-    flagged = per_month.withColumn("superseded", (me < F.max(me).over(cell_month)).cast("long"))
+    cell_months = per_month.groupBy("latitude", "longitude", "date").agg(
+        F.max(me).alias("newest"),
+        F.collect_list(F.struct("landed_at", "source_file", "n_rows", "n_distinct")).alias("objects"))
+    flagged = (cell_months.select("date", "newest", F.inline("objects"))
+               .withColumn("superseded", (me < F.col("newest")).cast("long")))
     return (flagged.groupBy("source_file")
             .agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"),
                  F.max("landed_at").alias("landed_at"), F.sum("n_rows").alias("n_rows"),

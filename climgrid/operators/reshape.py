@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from climgrid.functions.grid import SURFACE_VARIABLES, wrap_longitude
@@ -44,40 +44,46 @@ def merge_variables(packed: DataFrame, catalog: DataFrame,
                    for v in variables]))
 
 
-def _axes(month_rows: DataFrame):
-    """Scalar subqueries holding the month's sorted latitude and wrapped longitude axes."""
-    lat_axis = month_rows.agg(F.sort_array(F.collect_set("latitude"))).scalar()
-    lon_axis = month_rows.agg(F.sort_array(F.collect_set(wrap_longitude("longitude")))).scalar()
-    return lat_axis, lon_axis
+def _month_field(resolved: DataFrame, variable: str, date) -> DataFrame:
+    return (resolved.where(F.col("date") == F.lit(date).cast("date"))
+            .select("latitude", wrap_longitude("longitude").alias("longitude"), F.col(variable).cast("double").alias("value")))
+
+
+def _axis(field: DataFrame, coordinate: str, position: str) -> DataFrame:
+    """A grid axis: its distinct coordinates, numbered from 0 in ascending order."""
+    place = F.row_number().over(Window.orderBy(coordinate)) - 1
+    return field.select(coordinate).distinct().withColumn(position, place.cast("int"))
 
 
 def orient_grid(resolved: DataFrame, variable: str, date) -> DataFrame:
-    """One month of a field with each cell's row (south first) and column (west first)."""
-    rows = resolved.where(F.col("date") == F.lit(date).cast("date"))
-    lat_axis, lon_axis = _axes(rows)
-    wlon = wrap_longitude("longitude")
-    return rows.select("latitude", wlon.alias("longitude"), F.col(variable).alias("value"),
-                       (F.array_position(lat_axis, F.col("latitude")) - 1).cast("int").alias("row_index"),
-                       (F.array_position(lon_axis, wlon) - 1).cast("int").alias("col_index"))
+    """One month of a field with each cell's row (south first) and column (west first).
+
+    The month is read for the field and for both axes: pass a stored or checkpointed table.
+    """
+    field = _month_field(resolved, variable, date)
+    return (field.join(_axis(field, "latitude", "row_index"), "latitude")
+            .join(_axis(field, "longitude", "col_index"), "longitude")
+            .select("latitude", "longitude", "value", "row_index", "col_index"))
 
 
 def grid_to_rows(resolved: DataFrame, variable: str, date) -> DataFrame:
     """One month of a variable as a matrix: per latitude, the values west to east.
 
-    Each latitude row gathers its cells as (longitude, value) entries, then
-    reads them off along the month's full longitude axis, so a missing cell or
-    a NULL value becomes a NULL element and every array has the axis length.
+    Every place on the grid gets a NULL entry beside those of the cells, so a
+    missing cell or a NULL value becomes a NULL element and every array has the
+    axis length. As for ``orient_grid``, pass a stored or checkpointed table.
     """
-    rows = resolved.where(F.col("date") == F.lit(date).cast("date"))
-    lat_axis, lon_axis = _axes(rows)
-    per_lat = (rows.groupBy("latitude")
-               .agg(F.map_from_entries(F.collect_list(
-                   F.struct(wrap_longitude("longitude"), F.col(variable)))).alias("cells")))
-    with_axes = per_lat.select("latitude", "cells", lat_axis.alias("lat_axis"), lon_axis.alias("lon_axis"))
-    return with_axes.select(
-        (F.array_position("lat_axis", F.col("latitude")) - 1).cast("int").alias("row_index"),
-        "latitude",
-        F.transform("lon_axis", lambda lon: F.col("cells")[lon]).alias("values"))
+    field = _month_field(resolved, variable, date)
+    width = _axis(field, "longitude", "col_index").agg(F.count(F.lit(1)).cast("int")).scalar()
+    places = _axis(field, "latitude", "row_index").select(
+        "latitude", "row_index", F.explode(F.sequence(F.lit(0), width - 1)).alias("col_index"),
+        F.lit(None).cast("double").alias("value"))
+    cells = orient_grid(resolved, variable, date).select("latitude", "row_index", "col_index", "value")
+    return (cells.union(places).repartition("latitude")
+            .groupBy("row_index", "latitude", "col_index").agg(F.max("value").alias("value"))
+            .groupBy("row_index", "latitude")
+            .agg(F.array_sort(F.collect_list(F.struct("col_index", "value"))).alias("cells"))
+            .select("row_index", "latitude", F.col("cells.value").alias("values")))
 
 
 def longitude_axis(resolved: DataFrame, date) -> DataFrame:

@@ -14,6 +14,7 @@ from climgrid.operators.catalog import attach_variable_info, packed_monthly_valu
 from climgrid.operators.resolve import year_bounds
 from climgrid.plans.climate import FLAGSHIP, anomaly_map_job, resolved_surface
 from climgrid.plans.sql import WRAPPED_LONGITUDE_SQL, with_surface
+from climgrid.session import checkpoint_root
 from climgrid.sources.tables import outline_vertices, packed_fields, variable_catalog
 
 MAP_DATE = "1998-01-01"
@@ -139,25 +140,25 @@ def anomaly_figure_layers_job(spark: SparkSession, folder: str, n: int = M.COAST
     return M.combine_layers(field, outlines, "value", extra=("band",))
 
 
-def grid_to_rows_job(spark: SparkSession, folder: str, variable: str = "t2m", date: str = MAP_DATE) -> DataFrame:
+def _resolved_month(spark: SparkSession, folder: str, variable: str, date: str) -> DataFrame:
+    """One month of a variable, resolved once and kept in the shared folder for the field and its axes."""
     d = dt.date.fromisoformat(date)
-    resolved = resolved_surface(spark, folder, [variable], d, _next_month(d))
-    return R.grid_to_rows(resolved, variable, date)
+    checkpoint_root(spark)
+    return resolved_surface(spark, folder, [variable], d, _next_month(d)).checkpoint()
+
+
+def grid_to_rows_job(spark: SparkSession, folder: str, variable: str = "t2m", date: str = MAP_DATE) -> DataFrame:
+    return R.grid_to_rows(_resolved_month(spark, folder, variable, date), variable, date)
 
 
 def orient_grid_job(spark: SparkSession, folder: str, variable: str = "t2m", date: str = MAP_DATE) -> DataFrame:
-    d = dt.date.fromisoformat(date)
-    resolved = resolved_surface(spark, folder, [variable], d, _next_month(d))
-    return R.orient_grid(resolved, variable, date)
+    return R.orient_grid(_resolved_month(spark, folder, variable, date), variable, date)
 
 
 def flatten_grid_job(spark: SparkSession, folder: str, variable: str = "t2m", date: str = MAP_DATE) -> DataFrame:
     """Explode the month's matrix (from ``grid_to_rows``) back into one row per cell."""
-    d = dt.date.fromisoformat(date)
-    resolved = resolved_surface(spark, folder, [variable], d, _next_month(d))
-    rows = R.grid_to_rows(resolved, variable, date)
-    axis = R.longitude_axis(resolved, date).scalar()
-    return R.flatten_grid(rows, axis)
+    month = _resolved_month(spark, folder, variable, date)
+    return R.flatten_grid(R.grid_to_rows(month, variable, date), R.longitude_axis(month, date).scalar())
 
 
 def _next_month(d: dt.date) -> dt.date:

@@ -1,6 +1,6 @@
 """Physical plans: pushed filters, pruned columns, few exchanges, no Python in the hot path."""
 
-from climgrid.plans import awards, climate, loads, zonal
+from climgrid.plans import awards, climate, loads, maps, quality, zonal
 from climgrid.sources.lake import StoredTables
 from tests.conftest import normalized
 
@@ -49,3 +49,16 @@ def test_award_totals_single_pass(spark, sf_small):
     text = plan_text(awards.contract_totals_by_origin_job(spark, sf_small))
     assert text.count("Scan parquet") == 1
     assert "ReadSchema: struct<total_dollars_obligated:string,country_of_product_or_service_origin:string>" in text
+
+
+def test_grid_jobs_resolve_their_month_once(spark, sf_small):
+    # the landed rows are read by the checkpoint alone, not again for the field or an axis
+    for job in (maps.grid_to_rows_job, maps.orient_grid_job, maps.flatten_grid_job):
+        text = plan_text(job(spark, sf_small))
+        assert "Scan parquet" not in text and "Scan ExistingRDD" in text
+
+
+def test_landing_audit_exchanges_on_the_cell_and_on_the_object(spark, sf_small):
+    text = plan_text(quality.landing_audit_job(spark, sf_small))
+    assert text.count("Exchange hashpartitioning(") == 2
+    assert "Exchange hashpartitioning(latitude" in text and "Exchange hashpartitioning(source_file" in text

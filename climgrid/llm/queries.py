@@ -28,13 +28,12 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shard_plan(spark: SparkSession, folder: str) -> DataFrame:
-    """Shard and slot of every document among 16 shards of equal row counts."""
-    docs = read_table(spark, folder, "documents").select(
+    """Shard and slot of every document among 16 shards of equal row counts, with size and CRC-32 of the text put there."""
+    docs = read_table(spark, folder, "documents")
+    return sharding.shuffle_into_shards(docs, sharding.text_bytes(), shards=16).select(
         "doc_id", sharding.text_bytes().alias("size"),
-        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
-    return sharding.shuffle_into_shards(docs, F.col("size"), shards=16).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
-        F.lit(None).cast("int").alias("grown_shard"))
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,12 +2,13 @@
 
 import random
 from collections import Counter, defaultdict
+from zlib import crc32
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from climgrid.llm import mixing, sharding, urls
+from climgrid.llm import mixing, queries, sharding, urls
 
 DOCS = "doc_id long, text string, source string, shard string, size string"
 
@@ -63,6 +64,15 @@ def test_shards_hold_every_row_once(spark):
     assert sorted(map(str, rows)) == sorted(map(str, sharded.collect()))
 
 
+def test_shard_plan_describes_the_shuffled_texts(spark, sf_small, monkeypatch):
+    shuffle = sharding.shuffle_into_shards
+    monkeypatch.setattr(sharding, "shuffle_into_shards",
+                        lambda docs, *a, **k: shuffle(docs, *a, **k).withColumn("text", F.concat(F.lit("+"), "text")))
+    docs = spark.read.parquet(f"{sf_small}/documents.parquet").where("text is not null").collect()
+    plan = {r.doc_id: (r.size, r.text_crc32) for r in queries.shard_plan(spark, sf_small).collect()}
+    assert all(plan[r.doc_id] == (len(t := b"+" + r.text.encode()) + 1, crc32(t)) for r in docs)
+
+
 def test_columns_named_like_intermediate_ones_survive(spark):
     names = ["at", "row", "record", "bucket", "place", "start", "n", "doc", "times", "taken_id", "copies"]
     docs = corpus(spark).limit(50).withColumns({n: F.lit("own") for n in names})

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from zlib import crc32
 
 import numpy as np
@@ -56,8 +58,9 @@ def _features(words: list[bytes]) -> np.ndarray:
     return (np.r_[h * np.uint64(0x9E3779B97F4A7C15), pairs] >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)
 
 
-def _shingles(words: list[bytes]) -> set[bytes]:
-    return {b" ".join(words[i:i + SHINGLE]) for i in range(max(1, len(words) - SHINGLE + 1))}
+def _shingles(words: list[bytes]) -> dict[bytes, int]:
+    """The runs of 5 words and where they start."""
+    return {b" ".join(words[i:i + SHINGLE]): i for i in range(max(1, len(words) - SHINGLE + 1))}
 
 
 @dataclass(frozen=True)
@@ -69,7 +72,17 @@ class LicenceModel:
     weights: np.ndarray
     bias: np.ndarray
     least: float
-    templates: dict[str, list[set[bytes]]]
+    templates: dict[str, list[dict[bytes, int]]]
+
+    @cached_property
+    def holders(self) -> dict[bytes, list[tuple[str, int]]]:
+        """Family and number of the templates that hold each shingle."""
+        found = defaultdict(list)
+        for family, known in self.templates.items():
+            for n, template in enumerate(known):
+                for shingle in template:
+                    found[shingle].append((family, n))
+        return dict(found)
 
     def chances(self, words: list[bytes]) -> np.ndarray:
         """Chance of each family and, last, of none of them."""
@@ -81,29 +94,68 @@ class LicenceModel:
     def confirmed(self, family: str, words: list[bytes]) -> float:
         """Share of the best template's 5-word shingles that stand in the paragraph."""
         own = _shingles(words)
-        return max(len(own & t) / len(t) for t in self.templates[family])
+        return max(len(own.keys() & t.keys()) / len(t) for t in self.templates[family])
 
     def scan(self, text: bytes) -> list[tuple[int, str, float, float]]:
-        """(paragraph, family, chance, similarity) of the licence paragraphs of a text."""
+        """(line, family, chance, similarity) of the licence notices of a text, by the line they start in."""
         plain = text.translate(_PLAIN)
         words = plain.split()
         if not words:
             return []
-        hits = self.column[_features(words)[:len(words)]] >= 0
+        known = self.column[_features(words)] >= 0
+        hits, pairs = known[:len(words)], known[len(words):]
         if not hits.any():
             return []
         lines = plain.split(b"\n")
-        ends = np.cumsum([len(line.split()) for line in lines])
-        found = []
-        for n in np.unique(np.searchsorted(ends, np.flatnonzero(hits), side="right")).tolist():
+        sizes = np.array([len(line.split()) for line in lines])
+        found = {}
+        for n in np.unique(np.searchsorted(np.cumsum(sizes), np.flatnonzero(hits), side="right")).tolist():
             own = lines[n].split()
             chance = self.chances(own)
             best = int(chance.argmax())
             if best < len(self.families) and chance[best] >= self.least:
                 similar = self.confirmed(self.families[best], own)
                 if similar >= SIMILAR:
-                    found.append((n, self.families[best], float(chance[best]), similar))
-        return found
+                    found[n, self.families[best]] = float(chance[best]), similar
+        at = np.flatnonzero(pairs[:-3] & pairs[1:-2] & pairs[2:-1] & pairs[3:])
+        if len(at):
+            for n, family, *scores in self._wrapped(words, at, sizes, found):
+                found.setdefault((n, family), tuple(scores))
+        return [(*place, *scores) for place, scores in sorted(found.items())]
+
+    def _wrapped(self, words: list[bytes], at: np.ndarray, sizes: np.ndarray, found) -> Iterator[tuple[int, str, float, float]]:
+        """Notices that run over line ends, but not over a blank line; ``at`` has the shingles that may be a template's.
+
+        The shingles of a template that follow each other make up one copy of it.
+        The classifier judges the words from where the copy starts to where it
+        ends. Lines already ``found`` to name the family are left out.
+        """
+        line = np.repeat(np.arange(len(sizes)), sizes)
+        paragraph = np.cumsum(sizes == 0)[line]
+        copies: dict[tuple[str, int], list[list[tuple[int, int]]]] = defaultdict(list)
+        for i in at[paragraph[at] == paragraph[at + SHINGLE - 1]].tolist():
+            shingle = b" ".join(words[i:i + SHINGLE])
+            for family, n in self.holders.get(shingle, ()):
+                if (int(line[i]), family) in found:
+                    continue
+                template, own = self.templates[family][n], copies[family, n]
+                place = template[shingle]
+                if (not own or place <= own[-1][-1][1] or i - own[-1][-1][0] > len(template) + SHINGLE
+                        or paragraph[i] != paragraph[own[-1][-1][0]]):
+                    own.append([])
+                own[-1].append((i, place))
+        for (family, n), runs in copies.items():
+            template = self.templates[family][n]
+            for run in runs:
+                similar = len(run) / len(template)
+                (first, skipped), (last, place) = run[0], run[-1]
+                span = np.arange(max(0, first - skipped), min(len(words), last + SHINGLE + max(template.values()) - place))
+                span = span[paragraph[span] == paragraph[first]]
+                if similar >= SIMILAR and line[span[0]] < line[span[-1]]:
+                    chance = self.chances([words[i] for i in span])
+                    best = int(chance.argmax())
+                    if best < len(self.families) and self.families[best] == family and chance[best] >= self.least:
+                        yield int(line[span[0]]), family, float(chance[best]), similar
 
 
 def fit_licences(docs: DataFrame, templates: dict[str, tuple[str, ...]] = TEMPLATES, fit_rows: int = 2_000,
@@ -121,7 +173,7 @@ def fit_licences(docs: DataFrame, templates: dict[str, tuple[str, ...]] = TEMPLA
     random = np.random.default_rng(seed)
     rows = hashed_sample(docs.select("doc_id", F.col("text").cast("string")), "doc_id", fit_rows).select("text").collect()
     paragraphs = [w for (t,) in rows for line in (t or "").split("\n") if (w := _words(line))]
-    other = [w for w in paragraphs if not any(_shingles(w) & s for known in shingles.values() for s in known)]
+    other = [w for w in paragraphs if not any(_shingles(w).keys() & s.keys() for known in shingles.values() for s in known)]
     filler = [w for p in other[:2000] for w in p] or [b"text"]
     examples, targets = [], []
     for k, family in enumerate(families):
@@ -163,9 +215,11 @@ def fit_licences(docs: DataFrame, templates: dict[str, tuple[str, ...]] = TEMPLA
 def licence_paragraphs(docs: DataFrame, model: LicenceModel) -> DataFrame:
     """(doc_id, paragraph, family, chance, similarity): each line of a text that grants or names a licence.
 
-    Lines are numbered from 0. The classifier must give a family its calibrated
+    Lines are numbered from 0; a notice wrapped over several lines counts for
+    the one it starts in. The classifier must give a family its calibrated
     chance, and four fifths of the 5-word shingles of one of the family's
-    templates must stand in the line. Null texts have no lines.
+    templates must stand in the notice. Blank lines, also those with comment
+    signs only, end a notice. Null texts have no lines.
     """
     ship_code()
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))

@@ -84,3 +84,44 @@ def test_licence_lines_are_named_and_confirmed(spark):
     docs = spark.createDataFrame(rows, DOCS)
     found = licences.licence_paragraphs(docs, licences.fit_licences(docs)).collect()
     assert {(r.doc_id, r.paragraph, r.family) for r in found} == {(100 + i, 1, f) for i, f in enumerate(licences.TEMPLATES)}
+
+
+#: How the standard texts begin, in the lines they are usually wrapped to.
+WRAPPED = {
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:""",
+    "BSD": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:""",
+    "GPL-3.0": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    "ISC": """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.""",
+}
+
+
+def test_wrapped_licence_texts_are_found(spark):
+    rng = random.Random(3)
+    filler = [" ".join(words(rng, 12)) for _ in range(200)]
+    rows, planted = [(i, "\n".join(rng.sample(filler, 5)), "") for i in range(60)], set()
+    for family, text in WRAPPED.items():
+        start = 1 if family == "GPL-3.0" else 0
+        for sign in ("", "# ", " * "):
+            lines = [sign + line for line in text.split("\n")]
+            planted |= {(len(rows), 2 + start, family), (len(rows), 5 + start + len(lines), family)}
+            rows.append((len(rows), "\n".join([*filler[:2], *lines, sign, *filler[2:4], *lines, filler[5]]), ""))
+        rows.append((len(rows), text.replace("\n", "\n\n"), ""))
+    rows.append((len(rows), "This work is licensed under the GNU General\nPublic License, version 3.", ""))
+    planted.add((rows[-1][0], 0, "GPL-3.0"))
+    docs = spark.createDataFrame(rows, DOCS)
+    found = licences.licence_paragraphs(docs, licences.fit_licences(docs)).collect()
+    assert {(r.doc_id, r.paragraph, r.family) for r in found} == planted

@@ -15,7 +15,6 @@ from climgrid.session import ship_code
 
 Q = 8
 SEGMENT = 80
-STEP = 40
 SHORTEST = 32
 CHARS_PER_EDIT = 13
 BITMAP_BITS = 22
@@ -38,51 +37,52 @@ def _grams(data: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class PassageIndex:
-    """Segments of the benchmark's items and where each q-gram stands in them."""
+    """Items of the benchmark, end to end in ``data``, and where each q-gram stands in them."""
 
     items: np.ndarray
-    segments: list[np.ndarray]
+    data: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
     needed: np.ndarray
     bitmap: np.ndarray
     grams: np.ndarray
     first: np.ndarray
-    segment: np.ndarray
+    owner: np.ndarray
     offset: np.ndarray
 
     @staticmethod
     def build(rows: list[tuple[int, bytes]]) -> PassageIndex:
-        """Cut every item into segments of 80 bytes, 40 apart, the last one at its end.
+        """Index every q-gram of every item.
 
-        A segment of m bytes may differ in m / 13 edits, k; then at least
-        m + 1 - q - k * q of its q-grams are unharmed. Items under 32 bytes are
-        too short to be told from chance and are left out.
+        A passage is any 80 bytes of an item, or all of a shorter one. One of m
+        bytes may differ in m / 13 edits, k; then at least m + 1 - q - k * q of
+        its q-grams are unharmed. Items under 32 bytes are too short to be told
+        from chance and are left out.
         """
-        items, segments = [], []
-        for item, text in rows:
-            data = np.frombuffer(plain(text), np.uint8)
-            if len(data) >= SHORTEST:
-                for start in [*range(0, max(1, len(data) - SEGMENT), STEP), max(0, len(data) - SEGMENT)]:
-                    items.append(item)
-                    segments.append(data[start:start + SEGMENT])
-        needed = np.array([len(s) + 1 - Q - len(s) // CHARS_PER_EDIT * Q for s in segments], np.int64)
-        grams = np.concatenate([_grams(s) for s in segments] or [np.empty(0, np.uint64)])
-        counts = [len(s) - Q + 1 for s in segments]
-        segment = np.repeat(np.arange(len(segments)), counts)
-        offset = np.concatenate([np.arange(n) for n in counts] or [np.empty(0, np.int64)])
+        kept = [(item, data) for item, text in rows if len(data := np.frombuffer(plain(text), np.uint8)) >= SHORTEST]
+        sizes = np.array([len(data) for _, data in kept], np.int64)
+        passage = np.minimum(sizes, SEGMENT)
+        grams = np.concatenate([np.empty(0, np.uint64), *(_grams(data) for _, data in kept)])
+        counts = sizes - Q + 1
+        owner = np.repeat(np.arange(len(kept)), counts)
+        offset = np.arange(len(grams)) - np.repeat(np.cumsum(counts) - counts, counts)
         order = np.argsort(grams, kind="stable")
         distinct, first = np.unique(grams[order], return_index=True)
         bitmap = np.zeros(1 << BITMAP_BITS, bool)
         bitmap[distinct * _MIX >> np.uint64(64 - BITMAP_BITS)] = True
-        return PassageIndex(np.array(items, np.int64), segments, needed, bitmap, distinct,
-                            np.append(first, len(grams)), segment[order], offset[order])
+        return PassageIndex(np.array([item for item, _ in kept], np.int64),
+                            np.concatenate([np.empty(0, np.uint8), *(data for _, data in kept)]), np.cumsum(sizes) - sizes,
+                            sizes, passage + 1 - Q - passage // CHARS_PER_EDIT * Q, bitmap, distinct,
+                            np.append(first, len(grams)), owner[order], offset[order])
 
     def search(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(text number, item, edits) of each item with a segment within its edit budget in a text."""
+        """(text number, item, edits) of each item with a passage within its edit budget in a text."""
         none = np.empty(0, np.int64)
-        if not self.segments:
+        if not len(self.items):
             return none, none, none
+        texts = [plain(t) for t in texts]
         gap = b"\0" * (2 * SEGMENT)
-        data = np.frombuffer(gap + gap.join(map(plain, texts)) + gap, np.uint8)
+        data = np.frombuffer(gap + gap.join(texts) + gap, np.uint8)
         at = self._shared(data)
         if not len(at):
             return none, none, none
@@ -93,19 +93,29 @@ class PassageIndex:
         at, place = at[real], place[real]
         count = self.first[place + 1] - self.first[place]
         posting = np.repeat(self.first[place] - (np.cumsum(count) - count), count) + np.arange(count.sum())
-        segment = self.segment[posting]
-        diagonal = np.repeat(at, count) - self.offset[posting]
-        found = self._bands(segment, diagonal, len(data))
-        if not len(found[0]):
+        dense = self._dense(self.owner[posting], self.offset[posting], np.repeat(at, count), len(data))
+        if not len(dense[0]):
             return none, none, none
-        segment, low, edits = self._align(data, *found)
-        sizes = np.array([len(plain(t)) + len(gap) for t in texts])
-        text = np.searchsorted(np.cumsum(sizes) + len(gap) // 2, low + BAND, side="right")
-        pairs = {}
-        for t, item, e in zip(text.tolist(), self.items[segment].tolist(), edits.tolist()):
-            pairs[t, item] = min(e, pairs.get((t, item), e))
-        return (np.array([k[0] for k in pairs], np.int64), np.array([k[1] for k in pairs], np.int64),
-                np.array(list(pairs.values()), np.int64))
+        ends = np.cumsum([len(t) + len(gap) for t in texts]) + len(gap) // 2
+        owner, start, last, low, shared = dense
+        pair = np.searchsorted(ends, low + last + BAND, side="right") * len(self.items) + owner
+        pairs, pair = np.unique(pair, return_inverse=True)
+        budget = np.minimum(self.sizes[pairs % len(self.items)], SEGMENT) // CHARS_PER_EDIT
+        edits = budget + 1
+        order = np.lexsort((-shared, pair))
+        best = order[np.unique(pair[order], return_index=True)[1]]
+        np.minimum.at(edits, pair[best], self._align(data, owner[best], last[best], low[best]))
+        # An edit harms q of the q-grams at most, so passages that share too few cannot have fewer edits.
+        lost = np.minimum(self.sizes[owner], SEGMENT) + 1 - Q - shared
+        unsettled = np.flatnonzero(-(-lost // Q) < edits[pair])
+        for some in np.array_split(unsettled, len(unsettled) // 4096 + 1):
+            each = last[some] - start[some] + 1
+            row = np.repeat(some, each)
+            begin = np.arange(len(row)) - np.repeat(np.cumsum(each) - each, each) + start[row]
+            np.minimum.at(edits, pair[row], self._align(data, owner[row], begin, low[row]))
+        good = edits <= budget
+        text, item = np.divmod(pairs[good], len(self.items))
+        return text, self.items[item], edits[good]
 
     def _shared(self, data: np.ndarray) -> np.ndarray:
         """Positions of q-grams that the benchmark may hold, where enough of them stand close together."""
@@ -123,39 +133,54 @@ class PassageIndex:
         cover[least:least + len(dense)] -= dense
         return at[np.cumsum(cover[:-1]) > 0]
 
-    def _bands(self, segment: np.ndarray, diagonal: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Segments and first diagonals of the overlapping bands that hold enough shared q-grams."""
-        band, rest = np.divmod(diagonal, BAND)
+    def _dense(self, owner: np.ndarray, offset: np.ndarray, at: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+        """Passages that share enough q-grams with the text in one band of diagonals.
+
+        Gives the item, the first and last start of passages that share the same
+        first q-gram, the band's first diagonal, and the q-grams that the last shares.
+        Bands overlap by half.
+        """
+        longest = int(self.sizes.max())
+        band, rest = np.divmod(at - offset + longest, BAND)
         again = rest < BAND // 2
-        keys = np.concatenate([segment * size + band, segment[again] * size + band[again] - 1])
-        keys, count = np.unique(keys, return_counts=True)
-        segment, band = np.divmod(keys, size)
-        enough = count >= self.needed[segment]
-        return segment[enough], band[enough] * BAND
-
-    def _align(self, data: np.ndarray, segment: np.ndarray, low: np.ndarray):
-        """Edit distance of each segment to the text along its band, for those within budget."""
-        sizes = np.array([len(s) for s in self.segments])[segment]
-        edits = np.empty(len(segment), np.int64)
-        width = 2 * BAND + 1 + BAND // 2
+        bands, span = (size + longest) // BAND + 1, longest + SEGMENT
+        codes = np.unique(np.concatenate([(owner * bands + band) * span + offset,
+                                          (owner[again] * bands + band[again] - 1) * span + offset[again]]))
+        first = np.arange(len(codes))
+        enough = first + self.needed[codes // span // bands] - 1
+        first = first[enough < len(codes)]
+        first = first[codes[enough[first]] - codes[first] <= SEGMENT - Q]
+        key, offset = np.divmod(codes[first], span)
+        owner, band = np.divmod(key, bands)
+        before = np.where(first > 0, codes[first - 1] - key * span, -1)
+        start = np.maximum(np.maximum(before + 1, codes[enough[first]] - key * span - (SEGMENT - Q)), 0)
+        last = np.minimum(offset, np.maximum(self.sizes[owner] - SEGMENT, 0))
+        shared = np.searchsorted(codes, key * span + last + SEGMENT - Q, side="right") - first
+        real = start <= last
+        return owner[real], start[real], last[real], band[real] * BAND - longest, shared[real]
+
+    def _align(self, data: np.ndarray, owner: np.ndarray, begin: np.ndarray, low: np.ndarray) -> np.ndarray:
+        """Edit distance of each passage, by its item and start, to the text along its band."""
+        sizes = np.minimum(self.sizes[owner], SEGMENT)
+        edits = np.empty(len(owner), np.int64)
+        column = np.arange(2 * BAND + 1 + BAND // 2)
+        steps = column.astype(np.int16)
         for size in np.unique(sizes):
             of_size = np.flatnonzero(sizes == size)
             for some in np.array_split(of_size, -(-len(of_size) // 4096)):
-                pattern = np.stack([self.segments[s] for s in segment[some]])
-                start = low[some] - BAND // 2
-                column = np.arange(width)
-                cost = np.zeros((len(some), width), np.int64)
+                pattern = self.data[(self.starts[owner[some]] + begin[some])[:, None] + np.arange(size)]
+                start = low[some] + begin[some] - BAND // 2
+                text = data[np.clip(start[:, None] + np.arange(size + len(column)), 0, len(data) - 1)]
+                cost = np.zeros((len(some), len(column)), np.int16)
                 for i in range(size):
-                    text = data[np.clip(start[:, None] + i + column, 0, len(data) - 1)]
-                    match = cost + (text != pattern[:, i:i + 1])
-                    skip = np.concatenate([cost[:, 1:] + 1, np.full((len(some), 1), size + 1)], axis=1)
-                    cost = np.minimum.accumulate(np.minimum(match, skip) - column, axis=1) + column
+                    match = cost + (text[:, i:i + len(column)] != pattern[:, i:i + 1])
+                    match[:, :-1] = np.minimum(match[:, :-1], cost[:, 1:] + 1)
+                    cost = np.minimum.accumulate(match - steps, axis=1) + steps
                 edits[some] = cost.min(axis=1)
-        good = edits <= sizes // CHARS_PER_EDIT
-        return segment[good], low[good], edits[good]
+        return edits
 
 
-#: Diagonals in a band; neighbouring bands share half, which is at least the edit budget of a segment.
+#: Diagonals in a band; neighbouring bands share half, which is at least the edit budget of a passage.
 BAND = 2 * (SEGMENT // CHARS_PER_EDIT + 1)
 
 
@@ -177,7 +202,7 @@ def passage_indexes(benchmark: DataFrame, item_id: str = "item_id", text: str =
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, edits): each document with a passage of a benchmark item, from its whole text.
 
-    A passage counts if 80 bytes of the item (or all of a shorter item) stand in
+    A passage counts if any 80 bytes of the item (or all of a shorter item) stand in
     the document with at most one edit in 13. ``edits`` is the fewest over such
     passages. Null texts hold nothing.
     """

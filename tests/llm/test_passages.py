@@ -75,6 +75,21 @@ def test_benchmark_passages_are_found_despite_edits(spark):
     assert contamination.drop_contaminated(docs, benchmark.limit(0)).count() == len(rows)
 
 
+def test_a_passage_is_found_wherever_it_starts():
+    rng = random.Random(5)
+    say = lambda n: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(n)).encode()
+    items = [(7, say(300)), (8, say(81)), (9, say(1000))]
+    index = contamination.PassageIndex.build(items)
+    for item, text in items:
+        pieces = [text[i:i + 80] for i in range(len(text) - 79)]
+        worn = [p[:9] + b"#" + p[10:30] + p[31:50] + b"##" + p[50:70] + b"##" + p[72:] for p in pieces]
+        for edits, forms in ((0, pieces), (6, worn)):
+            found = index.search([say(rng.randrange(200)) + p + say(50) for p in forms])
+            assert sorted(found[0].tolist()) == list(range(len(forms)))
+            assert set(found[1].tolist()) == {item} and max(found[2]) <= edits
+    assert not len(index.search([say(90) + items[0][1][i:i + 60] + say(90) for i in range(200)])[0])
+
+
 def test_licence_lines_are_named_and_confirmed(spark):
     rng = random.Random(1)
     filler = [" ".join(words(rng, 12)) for _ in range(200)]

@@ -114,6 +114,15 @@ def link_fingerprints(prints: DataFrame, max_bits: int = 3, bucket_rows: int = 2
             .mapInArrow(compare, "a long, b long"))
 
 
+def _firsts(prints: DataFrame, rank: str, max_bits: int) -> DataFrame:
+    """(fingerprint, first): the smallest ``rank`` in the group of each fingerprint."""
+    firsts = prints.groupBy("fingerprint").agg(F.min(rank).alias("own"))
+    roots = connected_components(link_fingerprints(prints, max_bits)).toDF("fingerprint", "root")
+    placed = firsts.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    groups = placed.groupBy("root").agg(F.min("own").alias("first"))
+    return placed.join(groups, "root").select("fingerprint", "first")
+
+
 def near_duplicates(docs: DataFrame, width: int, max_bits: int = 3,
                     doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Group documents whose fingerprints are linked, directly or by way of others.
@@ -127,11 +136,34 @@ def near_duplicates(docs: DataFrame, width: int, max_bits: int = 3,
     prints = fingerprints(docs, width, doc_id, text)
     checkpoint_root(docs.sparkSession)
     prints = prints.checkpoint()
-    firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    roots = connected_components(link_fingerprints(prints, max_bits)).toDF("fingerprint", "root")
-    placed = firsts.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    groups = placed.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = placed.join(groups, "root").select("fingerprint", "component_id")
-    return (prints.join(named, "fingerprint")
+    return (prints.join(_firsts(prints, "doc_id", max_bits).withColumnRenamed("first", "component_id"), "fingerprint")
             .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id",
                     F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)).alias("kept")))
+
+
+def drop_near_duplicates(docs: DataFrame, width: int, max_bits: int) -> DataFrame:
+    """One row of each group of near-duplicates, columns unchanged.
+
+    The row with the smallest ``doc_id`` stays, one without an id only if no row of
+    the group has one; a hash of the text decides between different texts that
+    share an id. Rows equal in id and text are always of one group, so they are
+    combined first, before they are shuffled.
+    """
+    ship_code()
+    number = F.col("doc_id").cast("long")
+    id_, mark = F.coalesce(number, F.lit(2**63 - 1)), F.xxhash64(number, F.col("text").cast("binary"))
+    rows = docs.select(id_.alias("id"), mark.alias("mark"), F.col("text").cast("binary").alias("text"))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prints = [fingerprint(t.as_py(), width) for t in batch.column(2)]
+            yield pa.record_batch([*batch.columns[:2], pa.array(prints, pa.int64())], ["id", "mark", "fingerprint"])
+
+    checkpoint_root(docs.sparkSession)
+    prints = (rows.mapInArrow(score, "id long, mark long, fingerprint long")
+              .select("fingerprint", F.struct("id", "mark").alias("rank")).checkpoint())
+    gone = (prints.join(_firsts(prints, "rank", max_bits), "fingerprint").where("rank <> first")
+            .select("rank.id", "rank.mark").distinct())
+    single = (docs.select(id_.alias("id"), mark.alias("mark"), F.struct(*docs.columns).alias("row"))
+              .groupBy("id", "mark").agg(F.first("row").alias("row")))
+    return single.join(gone, ["id", "mark"], "left_anti").select("row.*")

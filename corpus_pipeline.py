@@ -8,7 +8,6 @@ weights, and the result is shuffled into shards.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from climgrid.llm import contamination, mixing, sharding, simhash, toxicity
 from climgrid.session import scratch_path
@@ -21,9 +20,8 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group. Rows without an id stay; rows that share one go together."""
-    repeats = simhash.near_duplicates(docs, width=3, max_bits=3).where(~F.col("kept") & F.col("doc_id").isNotNull())
-    return docs.join(repeats.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group, the one with the smallest id."""
+    return simhash.drop_near_duplicates(docs, width=3, max_bits=3)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

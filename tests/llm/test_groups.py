@@ -1,6 +1,7 @@
 """Near-duplicate groups of documents and vectors against brute force."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -130,3 +131,14 @@ def test_vector_links_match_brute_force(spark, bucket_rows):
 def test_no_vectors(spark):
     table = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert vectors.near_duplicates(table).count() == 0
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    say = lambda word: " ".join(f"{word}{i}" for i in range(60))
+    rows = [(1, say("a")), (2, say("a")), (2, say("b")), (3, say("b")), (4, say("c")), (4, say("c")), (None, say("d")),
+            (None, say("d")), (None, say("e")), (None, say("a")), (5, None), (6, "")]
+    docs = spark.createDataFrame([(*r, "own") for r in rows], "doc_id long, text string, mark string").repartition(3)
+    left = simhash.drop_near_duplicates(docs, width=3, max_bits=3)
+    assert left.columns == docs.columns
+    assert Counter((r.doc_id, r.text) for r in left.collect()) == Counter(
+        [(1, say("a")), (2, say("b")), (4, say("c")), (None, say("d")), (None, say("e")), (5, None)])

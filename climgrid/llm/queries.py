@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climgrid.llm import contamination, licences, mixing, quality, repeats, sharding, simhash, toxicity, urls, vectors
+from climgrid.llm import (contamination, licences, mixing, negatives, personal_data, quality, repeats, sharding, simhash, toxicity, urls,
+                          vectors, whitening)
 from climgrid.llm.rows import fold
+from climgrid.llm.steps import in_steps, is_finite
 from climgrid.sources.tables import read_table
 
 #: Canonical URLs and what becomes of pages under them.
@@ -80,3 +82,31 @@ def licence_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of a document that grants or names a licence, with its family."""
     docs = read_table(spark, folder, "documents")
     return licences.licence_paragraphs(docs, licences.fit_licences(docs))
+
+
+def hard_negative_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Three hard negatives for each of five positives of every 50th embedding, on whole steps of 1/256.
+
+    Every seventh vector's label moves on by one, so that neighbours of another label exist.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = read_table(spark, folder, "embeddings").where(is_finite("embedding")).select(
+        "vec_id", moved.alias("label"), in_steps("embedding").alias("vector"))
+    whole = lambda score: F.col(score).cast("long").alias(score)
+    return negatives.hard_negatives(rows, F.col("vec_id") % 50 == 0).select(
+        "anchor_id", "positive_id", "rank", "negative_id", whole("positive_score"), whole("negative_score"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the four leading components of all, at unit variance."""
+    return whitening.whiten(read_table(spark, folder, "embeddings"), components=4)
+
+
+def personal_data_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of the personal data in every document."""
+    base = ("email", "ip", "card", "phone")
+    of = lambda *kinds: F.filter("spans", lambda s: s["kind"].isin(*kinds))
+    return personal_data.personal_data(read_table(spark, folder, "documents")).select(
+        "doc_id", *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in base),
+        F.sha2(personal_data.listed(of(*base)).cast("binary"), 256).alias("base_sha256"),
+        personal_data.listed(F.col("spans")).alias("spans"))

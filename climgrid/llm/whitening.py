@@ -127,24 +127,35 @@ class Whitening:
 def _summed(fit: DataFrame, partial, kind: str) -> dict[int, np.ndarray]:
     """Per vector length, the sum over all rows of the matrices that ``partial(width, x)`` gives for those of a batch.
 
-    Each task adds up its own rows, and Spark the tasks' sums entry by entry.
+    Each task adds up its own rows; the tasks' sums then meet line by line.
     """
     ship_code()
-    of = {"long": pa.int64(), "double": pa.float64()}[kind]
+    of = pa.list_({"long": pa.int64(), "double": pa.float64()}[kind])
+    names = ["width", "line", "terms"]
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for width, rows in _by_width(batch):
                 totals[width] = totals.get(width, 0) + partial(width, stacked(rows.column("x")))
         for width, total in totals.items():
-            lines = pa.array(range(len(total)), pa.int32())
-            yield pa.record_batch([pa.array([width] * len(total), pa.int32()), lines, pa.array(list(total), pa.list_(of))], ["width", "line", "terms"])
+            widths, lines = np.full(len(total), width, np.int32), np.arange(len(total), dtype=np.int32)
+            yield pa.record_batch([widths, lines, pa.array(list(total), of)], names)
 
-    sums = (fit.mapInArrow(add_up, f"width int, line int, terms array<{kind}>")
-            .select("width", "line", F.posexplode("terms").alias("place", "term"))
-            .groupBy("width", "line", "place").agg(F.sum("term").alias("term")).toArrow().to_pandas())
-    return {width: own.pivot(index="line", columns="place", values="term").to_numpy() for width, own in sums.groupby("width")}
+    def add_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[tuple[int, int], np.ndarray] = {}
+        for batch in batches:
+            for width, line, terms in zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns)):
+                totals[width, line] = totals.get((width, line), 0) + terms
+        if totals:
+            yield pa.record_batch([*np.array(list(totals), np.int32).T.copy(), pa.array(list(totals.values()), of)], names)
+
+    schema = f"width int, line int, terms array<{kind}>"
+    sums = fit.mapInArrow(add_rows, schema).repartition("width", "line").mapInArrow(add_lines, schema).sort("width", "line").toArrow()
+    lines: dict[int, list[np.ndarray]] = {}
+    for width, terms in zip(sums["width"].to_pylist(), sums["terms"].to_numpy()):
+        lines.setdefault(width, []).append(terms)
+    return {width: np.array(terms) for width, terms in lines.items()}
 
 
 def _by_width(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:

@@ -8,6 +8,7 @@ the overlap of the two spans.
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -121,6 +122,22 @@ def anomaly_maps_all_months(resolved: DataFrame, years: tuple[int, int], base_ye
                        display_units(F.col("variable"), F.col("anomaly")).alias("anomaly"))
 
 
+def month_anomalies(resolved: DataFrame, month: _dt.date, base_years: tuple[int, int],
+                    variables: Sequence[str] = SURFACE_VARIABLES) -> DataFrame:
+    """One month's value minus the cell's mean for that calendar month over ``base_years``, per variable and cell.
+
+    Cells without a row that month are left out; the anomaly is NULL where the value or the mean is missing.
+    """
+    now = F.col("date") == F.lit(month)
+    base = in_years(F.year("date"), base_years)
+    differences = [F.struct(F.lit(v).alias("variable"),
+                            display_units(v, F.max(F.when(now, F.col(v))) - F.avg(F.when(base, F.col(v)))).alias("anomaly")) for v in variables]
+    cells = (resolved.where((F.month("date") == month.month) & (now | base)).groupBy("latitude", "longitude")
+             .agg(F.count_if(now).alias("n"), F.array(*differences).alias("differences")).where("n > 0"))
+    return (cells.select("latitude", wrap_longitude("longitude").alias("longitude"), F.inline("differences"))
+            .select("variable", F.lit(month).alias("date"), "latitude", "longitude", "anomaly"))
+
+
 def period_mean(resolved: DataFrame, variable: str, month: int, years: tuple[int, int]) -> DataFrame:
     """Per cell, mean of calendar ``month`` over ``[y1, y2)``, with the count of values used."""
     _check_month(month)

@@ -58,12 +58,12 @@ def cell_series(resolved: DataFrame, variable: str, years: tuple[int, int]) -> t
     (array in month order); ``months`` is the sorted list of the span's months,
     a list bounded by twelve times the span's length.
     """
-    rows = resolved.where(in_years(F.year("date"), years)).select(
-        "latitude", "longitude", "date", F.col(variable).alias("v"))
-    months = sorted(r["date"] for r in rows.select("date").distinct().collect())
-    cells = (rows.groupBy("latitude", "longitude")
-             .agg(F.count("v").alias("n"), F.array_sort(F.collect_list(F.struct("date", "v"))).alias("s"))
-             .where(F.col("n") == F.lit(len(months)))
+    checkpoint_root(resolved.sparkSession)
+    series = (resolved.where(in_years(F.year("date"), years)).groupBy("latitude", "longitude")
+              .agg(F.count(variable).alias("n"), F.array_sort(F.collect_list(F.struct("date", F.col(variable).alias("v")))).alias("s"))
+              .checkpoint())
+    months = sorted(r["date"] for r in series.select(F.explode("s.date").alias("date")).distinct().collect())
+    cells = (series.where(F.col("n") == F.lit(len(months)))
              .select("latitude", "longitude", F.col("s.v").alias("values")))
     return cells, months
 
@@ -96,8 +96,6 @@ def gram_matrix(cells: DataFrame, months: list) -> np.ndarray:
 def eof_modes(resolved: DataFrame, variable: str, years: tuple[int, int], k: int) -> EofResult:
     """Leading ``k`` modes (fewer when fewer non-zero eigenvalues exist)."""
     cells, months = cell_series(resolved, variable, years)
-    checkpoint_root(resolved.sparkSession)
-    cells = cells.checkpoint()
     if not months:
         return EofResult([], np.zeros(0), 0.0, np.zeros((0, 0)), cells)
     g = gram_matrix(cells, months)

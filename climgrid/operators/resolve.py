@@ -118,7 +118,9 @@ def _resolve(landed: DataFrame, keys: Sequence[str], variables: Sequence[str], s
     rows = rows.select(*[F.col(a).cast("double").alias(a) for a in axes], date_of("time").alias("date"),
                        "landed_at", "source_file", *[F.col(v).cast("double").alias(v) for v in variables])
     order = F.struct(F.col("landed_at"), F.col("source_file"))
-    return spread(rows).groupBy(*keys).agg(*_latest_usable(variables, order))
+    dealt = spread(rows)
+    dealt_by = [c for c in dealt.columns if c not in rows.columns]
+    return dealt.groupBy(*keys, *dealt_by).agg(*_latest_usable(variables, order)).drop(*dealt_by)
 
 
 def clustered(*columns: str) -> Callable[[DataFrame], DataFrame]:
@@ -126,6 +128,16 @@ def clustered(*columns: str) -> Callable[[DataFrame], DataFrame]:
     return lambda rows: rows.repartition(*columns)
 
 
+def by_month(tasks: int, parts: int) -> Callable[[DataFrame], DataFrame]:
+    """Spread rows over ``tasks`` by month, each month in ``parts`` by latitude.
+
+    What is resolved from them can be stored by month without moving again. A
+    part should fit a task: about a gigabyte of landed rows.
+    """
+    part = F.pmod(F.xxhash64("latitude"), F.lit(parts))
+    return lambda rows: rows.withColumn("part", part).repartition(tasks, "date", "part")
+
+
 def resolve_surface(landed: DataFrame, variables: Sequence[str] = SURFACE_VARIABLES, strict_keys: bool = False,
                     spread: Callable[[DataFrame], DataFrame] = clustered("latitude", "longitude")) -> DataFrame:
     """The resolved surface table: one row per (latitude, longitude, date), all values double.

@@ -97,19 +97,23 @@ def great_circle(lat1, lon1, lat2, lon2) -> F.Column:
     return F.lit(2.0) * F.asin(F.sqrt(F.least(F.lit(1.0), h)))
 
 
-def nearest_cell(landed: DataFrame, latitude: float, longitude: float) -> tuple[float, float]:
-    """The stored cell nearest a point; ties go to the larger latitude, then smaller longitude.
+def _nearness(latitude: float, longitude: float) -> F.Column:
+    """Orders cells by their distance to a point, then by falling latitude and rising longitude."""
+    d = great_circle(F.lit(float(latitude)), F.lit(float(longitude)), F.col("latitude"), F.col("longitude"))
+    here = (F.col("latitude") == float(latitude)) & (F.col("longitude") == float(longitude))
+    return F.struct((~here).alias("elsewhere"), F.round(d, 12).alias("d"), (-F.col("latitude")).alias("nlat"), F.col("longitude").alias("lon"))
+
 
-    Distances that differ by less than a billionth of a degree or so count as equal.
+def nearest_cells(rows: DataFrame, points: Sequence[tuple[float, float]]) -> list[tuple[float, float]]:
+    """For each point the nearest of the rows' cells; ties go to the larger latitude, then smaller longitude.
+
+    Distances that differ by less than a billionth of a degree or so count as
+    equal. Without rows the cells are NaN.
 
     Only the distinct cells are compared, and ``min_by`` reduces them map-side,
-    so a single row (the winner) reaches the driver.
+    so a single row (the winners) reaches the driver.
     """
-    cells = landed.select("latitude", "longitude").distinct()
-    d = great_circle(F.lit(float(latitude)), F.lit(float(longitude)), F.col("latitude"), F.col("longitude"))
-    here = (F.col("latitude") == float(latitude)) & (F.col("longitude") == float(longitude))
-    order = F.struct((~here).alias("elsewhere"), F.round(d, 12).alias("d"), (-F.col("latitude")).alias("nlat"), F.col("longitude").alias("lon"))
-    row = cells.agg(F.min_by(F.struct("latitude", "longitude"), order).alias("cell")).first()
-    if row is None or row["cell"] is None:
-        return math.nan, math.nan
-    return row["cell"]["latitude"], row["cell"]["longitude"]
+    cells = rows.select("latitude", "longitude").distinct()
+    nearest = [F.min_by(F.struct("latitude", "longitude"), _nearness(*point)) for point in points]
+    found = cells.agg(F.array(*nearest)).first()[0]
+    return [(math.nan, math.nan) if cell is None else (cell["latitude"], cell["longitude"]) for cell in found]

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from climgrid.operators import awards as W
+from climgrid.operators.spelling import grouping_effect, spelling_groups
 from climgrid.session import scratch_path
 from climgrid.sources.tables import award_actions
 
+log = logging.getLogger(__name__)
+
 # Name normalisation and amount parsing in SQL.
 NORMALIZED_SQL = ("replace(replace(replace(replace(replace(recipient_name, ' AND ', ''), '&', ''), "
                   "'.', ''), ',', ''), ' ', '')")
@@ -207,6 +212,33 @@ AGENCY_YEAR_SPEND_SQL = (
     "FILTER (WHERE recipient IS NOT NULL AND t IS NOT NULL))[1] AS top_recipient FROM d GROUP BY fiscal_year, every, agency")
 
 
+def group_spellings(spark: SparkSession, folder: str, threshold: float = 0.8, target: str | None = None) -> tuple[DataFrame, dict]:
+    """Store every recipient name's spelling group; returns the stored groups and the distinct names before and after."""
+    target = target or scratch_path(spark, "spelling_groups")
+    spelling_groups(award_actions(spark, folder), threshold).write.mode("overwrite").parquet(target)
+    groups = spark.read.parquet(target)
+    effect = grouping_effect(groups).first().asDict()
+    log.info("recipient spellings: %s", effect)
+    return groups, effect
+
+
+def recipient_spelling_groups_job(spark: SparkSession, folder: str, threshold: float = 0.8) -> DataFrame:
+    return group_spellings(spark, folder, threshold)[0]
+
+
+# Names joined by chains of forms that share 0.8 of their runs of three characters, from all pairs of forms.
+RECIPIENT_SPELLING_GROUPS_SQL = (
+    "WITH RECURSIVE n AS (SELECT recipient_name, count(*) AS n_contracts, "
+    + NORMALIZED_SQL.replace("recipient_name", "translate(recipient_name, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')")
+    + " AS form FROM award_actions WHERE recipient_name IS NOT NULL GROUP BY recipient_name), "
+    "f AS (SELECT form, list_distinct(list_transform(range(1, length(form) - 1), lambda i: substring(form, i, 3))) AS p "
+    "FROM (SELECT DISTINCT form FROM n)), "
+    "links AS (SELECT a.form AS a, b.form AS b FROM f a, f b WHERE a.form <> b.form AND len(a.p) > 0 AND len(b.p) > 0 "
+    "AND len(list_intersect(a.p, b.p)) / len(list_distinct(list_concat(a.p, b.p))) >= 0.8), "
+    "r AS (SELECT form, form AS other FROM f UNION SELECT r.form, links.b FROM r JOIN links ON r.other = links.a) "
+    "SELECT recipient_name, group_name, n_contracts FROM n JOIN (SELECT form, min(other) AS group_name FROM r GROUP BY form) USING (form)")
+
+
 # Every award row with its recipient name normalised.
 CLEANED_AWARDS_SQL = (
     "SELECT action_key, award_piid, modification_number, action_date, last_modified_date, "

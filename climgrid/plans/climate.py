@@ -252,6 +252,9 @@ def subset_box_job(spark: SparkSession, folder: str, variable: str = "t2m",
                    latitudes=BOX["latitudes"], longitudes=BOX["longitudes"],
                    dates=BOX["dates"]) -> DataFrame:
     from climgrid.operators.subset import subset_box, subset_landed_box
+    if isinstance(folder, StoredTables):
+        stored = resolved_surface(spark, folder, [variable], dates[0], dates[1] + dt.timedelta(days=1))
+        return subset_box(stored, variable, latitudes, longitudes, dates)
     landed = subset_landed_box(surface_landed(spark, folder), latitudes, longitudes, dates)
     return subset_box(resolve_surface(landed, (variable,)), variable, latitudes, longitudes, dates)
 
@@ -329,17 +332,19 @@ WRAP_LONGITUDE_SQL = (
 
 def point_time_series_job(spark: SparkSession, folder: str, variable: str = "t2m",
                           latitude: float = 51.5, longitude: float = -0.12) -> DataFrame:
-    from climgrid.operators.subset import nearest_cell
-    landed = surface_landed(spark, folder)
-    lat, lon = nearest_cell(landed, latitude, longitude)
-    cell = landed.where((F.col("latitude") == F.lit(lat)) & (F.col("longitude") == F.lit(lon)))
-    resolved = resolve_surface(cell, (variable,))
+    from climgrid.operators.subset import nearest_cells
+    stored = isinstance(folder, StoredTables)
+    rows = resolved_surface(spark, folder, [variable]) if stored else surface_landed(spark, folder)
+    (lat, lon), = nearest_cells(rows, [(latitude, longitude)])
+    cell = rows.where((F.col("latitude") == F.lit(lat)) & (F.col("longitude") == F.lit(lon)))
+    resolved = cell if stored else resolve_surface(cell, (variable,))
     return resolved.select("date", "latitude", "longitude", F.col(variable).alias("value"))
 
 
 def grid_completeness_job(spark: SparkSession, folder: str) -> DataFrame:
     from climgrid.operators.quality import grid_completeness
-    return grid_completeness(resolved_surface(spark, folder, ["t2m"]), "t2m", surface_landed(spark, folder))
+    cells = resolved_surface(spark, folder, []) if isinstance(folder, StoredTables) else surface_landed(spark, folder)
+    return grid_completeness(resolved_surface(spark, folder, ["t2m"]), "t2m", cells)
 
 
 # Per month from the first to the last, cells present against all cells, and NULL t2m rows.

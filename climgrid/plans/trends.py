@@ -1,4 +1,4 @@
-"""Trend maps and area-weighted means over the resolved tables."""
+"""Trend maps, correlation maps and area-weighted means over the resolved tables."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climgrid.functions.grid import PRESSURE_VARIABLES, SURFACE_VARIABLES
-from climgrid.operators import trend
+from climgrid.operators import correlation, trend
 from climgrid.operators.resolve import resolve_pressure, year_bounds
 from climgrid.plans.climate import resolved_surface
 from climgrid.plans.sql import RESOLVED_PRESSURE_SQL, WRAPPED_LONGITUDE_SQL, with_surface
@@ -56,3 +56,25 @@ ZONAL_MEAN_WEIGHTED_SQL = with_surface(
     "SELECT variable, level, date, lat_from, lat_to, count(value) AS n_cells, avg(value) AS plain_mean, "
     "CASE WHEN sum(weight) FILTER (WHERE value IS NOT NULL) > 0 THEN sum(value * weight) / sum(weight) "
     "FILTER (WHERE value IS NOT NULL) END AS weighted_mean FROM b GROUP BY ALL")
+
+
+def index_correlation_maps_job(spark: SparkSession, folder: str, variable: str = "sst", latitudes=(-30.0, 30.0),
+                               longitudes=(150.0, 270.0), years=(1979, 2020), lags=(0, 3, 6)) -> DataFrame:
+    """Correlate the mean anomaly of a box of ocean with every surface variable's anomalies in every cell, months later."""
+    start, end = year_bounds(years)
+    index = correlation.box_index(resolved_surface(spark, folder, [variable], start, end), variable, latitudes, longitudes)
+    return correlation.lagged_correlations(resolved_surface(spark, folder, SURFACE_VARIABLES, start, end), SURFACE_VARIABLES, index, lags)
+
+
+# The mean sst anomaly of the tropical Pacific against every cell's anomalies 0, 3 and 6 months later.
+INDEX_CORRELATION_MAPS_SQL = with_surface(
+    ", a AS (SELECT variable, latitude, longitude, date, abs(value) AS size, "
+    "value - avg(value) OVER (PARTITION BY variable, latitude, longitude, month(date)) AS y "
+    "FROM surface UNPIVOT INCLUDE NULLS (value FOR variable IN (u10, v10, d2m, t2m, msl, sst, sp, tp))), "
+    "i AS (SELECT date, avg(y) AS x FROM a WHERE variable = 'sst' AND latitude BETWEEN -30 AND 30 AND longitude BETWEEN 150 AND 270 "
+    "GROUP BY date HAVING count(y) > 0), "
+    "p AS (SELECT a.*, lag, CASE WHEN y IS NOT NULL THEN x END AS x, CASE WHEN x IS NOT NULL THEN y END AS yx "
+    "FROM a CROSS JOIN (SELECT unnest([0, 3, 6])::INTEGER AS lag) l LEFT JOIN i ON i.date + to_months(lag) = a.date) "
+    f"SELECT variable, lag, latitude, {WRAPPED_LONGITUDE_SQL} AS longitude, count(x) AS n_months, "
+    "CASE WHEN count(x) >= 3 AND max(x) > min(x) AND max(yx) - min(yx) > max(size) * 1e-12 THEN corr(yx, x) END AS r "
+    "FROM p GROUP BY variable, lag, latitude, p.longitude")

@@ -19,16 +19,18 @@ def with_year_month(df: DataFrame, date_col: str = "date") -> DataFrame:
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], mode: str = "overwrite",
-                      max_records_per_file: int | None = None, writers: int | None = None) -> None:
+                      max_records_per_file: int | None = None, writers: int | None = None, gathered: bool = False) -> None:
     """Write Parquet partitioned by ``partition_by``.
 
     In ``overwrite`` mode only the partitions present in ``df`` are replaced
     (dynamic partition overwrite). Rows are clustered by the partition columns
     so each task writes few files. Adaptive execution sizes the tasks and splits
     a partition value that holds a large share of the rows; a caller that wants
-    many small folders written side by side names the number of ``writers``.
+    many small folders written side by side names the number of ``writers``. Rows
+    that a few tasks per partition value already hold (``gathered``) are written
+    where they are.
     """
-    clustered = df.repartition(writers, *partition_by) if writers else df.hint("rebalance", *partition_by)
+    clustered = df if gathered else df.repartition(writers, *partition_by) if writers else df.hint("rebalance", *partition_by)
     writer = (clustered.write.mode(mode)
               .option("partitionOverwriteMode", "dynamic"))
     if max_records_per_file:
@@ -37,10 +39,10 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], mod
 
 
 def write_months(df: DataFrame, path: str, date_col: str = "date",
-                 max_records_per_file: int | None = None) -> None:
+                 max_records_per_file: int | None = None, writers: int | None = None, gathered: bool = False) -> None:
     """Store a monthly table partitioned by year and month, replacing only the months present."""
     write_partitioned(with_year_month(df, date_col), path, ["year", "month"], "overwrite",
-                      max_records_per_file)
+                      max_records_per_file, writers, gathered)
 
 
 def read_months(spark: SparkSession, path: str, columns: Sequence[str], start: dt.date | None = None,
@@ -60,6 +62,18 @@ def read_months(spark: SparkSession, path: str, columns: Sequence[str], start: d
     return rows.select(*columns)
 
 
+def read_listed_months(spark: SparkSession, path: str, columns: Sequence[str],
+                       months: Iterable[tuple[int, int]]) -> DataFrame:
+    """Read the listed (year, month) pairs of a month-partitioned table; no other folder is opened."""
+    years: dict[int, list[int]] = {}
+    for year, month in sorted(set(months)):
+        years.setdefault(month, []).append(year)
+    listed = F.lit(False)
+    for month, own in years.items():
+        listed = listed | ((F.col("month") == month) & F.col("year").isin(own))
+    return spark.read.parquet(path).where(listed).select(*columns)
+
+
 @dataclass(frozen=True)
 class StoredTables:
     """Folders of tables that the load jobs have stored.

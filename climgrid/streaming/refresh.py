@@ -43,18 +43,23 @@ def rebuild_months(batch: DataFrame, landing: DataFrame, target_path: str,
     return len(touched)
 
 
-def _run(spark: SparkSession, landing: str, schema: str, target: str, checkpoint: str,
-         resolve: Callable[[DataFrame], DataFrame], max_files_per_trigger: int | None) -> None:
+def run_available(spark: SparkSession, arrivals: str, schema: str, checkpoint: str, handle: Callable[[DataFrame, int], None],
+                  max_files_per_trigger: int | None = None) -> None:
+    """Hand all files that have arrived since the last run to ``handle(batch, batch_id)``, batch by batch, then stop."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    query = (reader.parquet(arrivals).writeStream.foreachBatch(handle)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+
 
-    def handler(batch: DataFrame, epoch_id: int) -> None:
+def _run(spark: SparkSession, landing: str, schema: str, target: str, checkpoint: str,
+         resolve: Callable[[DataFrame], DataFrame], max_files_per_trigger: int | None) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
         rebuild_months(batch, batch.sparkSession.read.schema(schema).parquet(landing), target, resolve)
 
-    query = (reader.parquet(landing).writeStream.foreachBatch(handler)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+    run_available(spark, landing, schema, checkpoint, handle, max_files_per_trigger)
 
 
 def refresh_surface_monthly(spark: SparkSession, landing: str, target: str, checkpoint: str,

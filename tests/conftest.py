@@ -57,7 +57,7 @@ def _norm(v):
     if v is None:
         return ("null",)
     if isinstance(v, float):
-        return ("nan",) if math.isnan(v) else float(f"{v:.9g}") + 0.0
+        return ("nan",) if math.isnan(v) else v + 0.0
     if isinstance(v, decimal.Decimal):
         return float(v)
     if isinstance(v, (list, tuple)):
@@ -73,12 +73,26 @@ def normalized(rows, columns):
     return sorted((tuple(_norm(r[c]) for c in columns) for r in rows), key=repr)
 
 
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(_same, a, b))
+    return a == b
+
+
 def assert_matches_sql(df, folder: str, sql: str):
-    """The DataFrame's rows equal (as a multiset, doubles to 9 digits) the SQL's rows in DuckDB."""
+    """The DataFrame's rows equal (as a multiset, doubles to nine digits) the SQL's rows in DuckDB."""
     rel = duck(folder).sql(sql)
     cols = list(rel.columns)
     assert df.columns == cols
-    expected = normalized([dict(zip(cols, r)) for r in rel.fetchall()], cols)
-    got = normalized([r.asDict() for r in df.collect()], cols)
+
+    def paired(rows):
+        # what is no double decides which rows belong together; doubles order those that agree in the rest
+        own = [tuple(_norm(r[c]) for c in cols) for r in rows]
+        return sorted(own, key=lambda r: (repr([v for v in r if not isinstance(v, float)]), [v for v in r if isinstance(v, float)]))
+
+    expected = paired([dict(zip(cols, r)) for r in rel.fetchall()])
+    got = paired([r.asDict() for r in df.collect()])
     assert len(got) == len(expected)
-    assert got == expected
+    assert [(g, e) for g, e in zip(got, expected) if not _same(g, e)] == []

@@ -87,7 +87,6 @@ def test_large_amounts_are_kept(spark):
 
 
 def test_nearest_cell_breaks_ties_by_the_smaller_longitude(spark):
-    from climgrid.operators.subset import nearest_cell
+    from climgrid.operators.subset import nearest_cells
     cells = spark.createDataFrame([(50.0, 4.0), (50.0, 4.5), (49.0, 4.0)], "latitude double, longitude double")
-    assert nearest_cell(cells, 50.0, 4.25) == (50.0, 4.0)
-    assert nearest_cell(cells, 50.0, 4.5) == (50.0, 4.5)
+    assert nearest_cells(cells, [(50.0, 4.25), (50.0, 4.5)]) == [(50.0, 4.0), (50.0, 4.5)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,6 +21,11 @@ CHARS_PER_EDIT = 13
 BITMAP_BITS = 22
 SLICE = 1 << 20
 BLOCK_BYTES = 2 << 20
+PAIRS = 2 << 20
+WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
+#: Up to 16 bytes that stand there forty times or more in a row; what stays of them holds three passages.
+REPEATS = re.compile(rb"(?s)(.{1,16}?)\1{39,}+")
+LEFT_OF_REPEATS = 3 * SEGMENT
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -28,6 +34,15 @@ def plain(text: bytes) -> bytes:
     return b" ".join(text.decode("utf-8", "replace").lower().encode().split())
 
 
+def without_long_repeats(text: bytes) -> bytes:
+    """The text with each sign or short pattern that repeats for long, as in rulers and tables, cut to a few hundred bytes.
+
+    No passage is longer than what stays, so whatever could be found in the whole
+    stretch can be found in the rest.
+    """
+    return REPEATS.sub(lambda m: m.group()[:len(m.group(1)) * (LEFT_OF_REPEATS // len(m.group(1)) + 1)], text)
+
+
 def _grams(data: np.ndarray) -> np.ndarray:
     """The 8 bytes from each position on, as one number each."""
     if len(data) < Q:
@@ -49,6 +64,7 @@ class PassageIndex:
     first: np.ndarray
     owner: np.ndarray
     offset: np.ndarray
+    short: dict[bytes, list[tuple[list[bytes], int]]]
 
     @staticmethod
     def build(rows: list[tuple[int, bytes]]) -> PassageIndex:
@@ -56,10 +72,15 @@ class PassageIndex:
 
         A passage is any 80 bytes of an item, or all of a shorter one. One of m
         bytes may differ in m / 13 edits, k; then at least m + 1 - q - k * q of
-        its q-grams are unharmed. Items under 32 bytes are too short to be told
-        from chance and are left out.
+        its q-grams are unharmed. Items under 32 bytes share too few q-grams for
+        that; they are kept as words, by their first one, and must be met word for word.
         """
         kept = [(item, data) for item, text in rows if len(data := np.frombuffer(plain(text), np.uint8)) >= SHORTEST]
+        short: dict[bytes, list[tuple[list[bytes], int]]] = {}
+        for item, text in rows:
+            words = WORD.findall(plain(text)) if len(plain(text)) < SHORTEST else []
+            if words:
+                short.setdefault(words[0], []).append((words, item))
         sizes = np.array([len(data) for _, data in kept], np.int64)
         passage = np.minimum(sizes, SEGMENT)
         grams = np.concatenate([np.empty(0, np.uint64), *(_grams(data) for _, data in kept)])
@@ -73,14 +94,30 @@ class PassageIndex:
         return PassageIndex(np.array([item for item, _ in kept], np.int64),
                             np.concatenate([np.empty(0, np.uint8), *(data for _, data in kept)]), np.cumsum(sizes) - sizes,
                             sizes, passage + 1 - Q - passage // CHARS_PER_EDIT * Q, bitmap, distinct,
-                            np.append(first, len(grams)), owner[order], offset[order])
+                            np.append(first, len(grams)), owner[order], offset[order], short)
 
     def search(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(text number, item, edits) of each item with a passage within its edit budget in a text."""
+        texts = [plain(t) for t in texts]
+        exact = np.array(sorted(self._word_for_word(texts)), np.int64).reshape(-1, 3).T
+        return tuple(np.concatenate(both) for both in zip(self._similar(texts), exact))
+
+    def _word_for_word(self, texts: list[bytes]) -> set[tuple[int, int, int]]:
+        """Short items whose words stand in a text one after another."""
+        found = set()
+        for number, text in enumerate(texts if self.short else ()):
+            words = WORD.findall(text)
+            if self.short.keys().isdisjoint(words):
+                continue
+            for at, word in enumerate(words):
+                found.update((number, item, 0) for own, item in self.short.get(word, ()) if words[at:at + len(own)] == own)
+        return found
+
+    def _similar(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Longer items, by shared q-grams and alignment."""
         none = np.empty(0, np.int64)
         if not len(self.items):
             return none, none, none
-        texts = [plain(t) for t in texts]
         gap = b"\0" * (2 * SEGMENT)
         data = np.frombuffer(gap + gap.join(texts) + gap, np.uint8)
         at = self._shared(data)
@@ -91,11 +128,15 @@ class PassageIndex:
         place[place == len(self.grams)] = 0
         real = self.grams[place] == grams
         at, place = at[real], place[real]
-        count = self.first[place + 1] - self.first[place]
-        posting = np.repeat(self.first[place] - (np.cumsum(count) - count), count) + np.arange(count.sum())
-        dense = self._dense(self.owner[posting], self.offset[posting], np.repeat(at, count), len(data))
-        if not len(dense[0]):
+        if (self.first[place + 1] - self.first[place]).sum() > PAIRS:
+            shorter = [without_long_repeats(t) for t in texts]
+            if shorter != texts:
+                del data, at, place, grams, real
+                return self._similar(shorter)
+        found = [self._postings(at[part], place[part], len(data)) for part in self._parts(at, place)]
+        if not sum(len(owner) for owner, *_ in found):
             return none, none, none
+        dense = tuple(np.concatenate(column) for column in zip(*found))
         ends = np.cumsum([len(t) + len(gap) for t in texts]) + len(gap) // 2
         owner, start, last, low, shared = dense
         pair = np.searchsorted(ends, low + last + BAND, side="right") * len(self.items) + owner
@@ -117,6 +158,24 @@ class PassageIndex:
         text, item = np.divmod(pairs[good], len(self.items))
         return text, self.items[item], edits[good]
 
+    def _parts(self, at: np.ndarray, place: np.ndarray) -> Iterator[slice]:
+        """Cut shared q-grams into stretches of the text that meet about ``PAIRS`` places of the benchmark each.
+
+        Neighbouring stretches overlap by more than a passage, so none is lost at a cut.
+        """
+        met = np.cumsum(self.first[place + 1] - self.first[place])
+        start = 0
+        while start < len(at):
+            end = max(int(np.searchsorted(met, met[start] + PAIRS)), int(np.searchsorted(at, at[start] + 4 * SEGMENT)))
+            yield slice(start, end)
+            start = len(at) if end >= len(at) else int(np.searchsorted(at, at[end] - 2 * SEGMENT))
+
+    def _postings(self, at: np.ndarray, place: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+        """The dense bands of some shared q-grams, each paired with all its places in the benchmark."""
+        count = self.first[place + 1] - self.first[place]
+        posting = np.repeat(self.first[place] - (np.cumsum(count) - count), count) + np.arange(count.sum())
+        return self._dense(self.owner[posting], self.offset[posting], np.repeat(at, count), size)
+
     def _shared(self, data: np.ndarray) -> np.ndarray:
         """Positions of q-grams that the benchmark may hold, where enough of them stand close together."""
         hits = []
@@ -203,7 +262,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, edits): each document with a passage of a benchmark item, from its whole text.
 
     A passage counts if any 80 bytes of the item (or all of a shorter item) stand in
-    the document with at most one edit in 13. ``edits`` is the fewest over such
+    the document with at most one edit in 13; items under 32 bytes, word for word. ``edits`` is the fewest over such
     passages. Null texts hold nothing.
     """
     ship_code()

@@ -1,6 +1,7 @@
 """Repeated passages, benchmark passages and licence lines in small made-up texts."""
 
 import random
+import tracemalloc
 
 from climgrid.llm import contamination, licences, repeats
 
@@ -56,7 +57,7 @@ def test_no_documents(spark):
 def test_benchmark_passages_are_found_despite_edits(spark):
     rng = random.Random(8)
     say = lambda n: " ".join("".join(rng.choice("abcdefghij") for _ in range(rng.randrange(2, 9))) for _ in range(n))
-    items = [(i, say(30)) for i in range(20)] + [(90, None), (91, "short"), (92, "")]
+    items = [(i, say(30)) for i in range(20)] + [(90, None), (91, "zzz"), (92, "")]
     rows, planted = [(0, None, ""), (1, "", ""), (2, say(4000), "")], set()
     for i, text in items[:20]:
         noisy = list(text)
@@ -90,6 +91,26 @@ def test_a_passage_is_found_wherever_it_starts():
     assert not len(index.search([say(90) + items[0][1][i:i + 60] + say(90) for i in range(200)])[0])
 
 
+def test_short_items_are_found_word_for_word():
+    index = contamination.PassageIndex.build([(1, b"Forty two"), (2, b"forty"), (3, b"?!"), (4, b"the quick answer is forty two")])
+    texts = [b"It is forty\n TWO.", b"fortytwo forty-twos", b"so the quick answer is forty two!", b"", b"two forty"]
+    found = sorted(zip(*(column.tolist() for column in index.search(texts))))
+    assert found == [(0, 1, 0), (0, 2, 0), (1, 2, 0), (2, 1, 0), (2, 2, 0), (2, 4, 0), (4, 2, 0)]
+
+
+def test_repetitive_texts_take_little_memory():
+    rng = random.Random(9)
+    say = lambda n: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(n)).encode()
+    item = say(200)
+    index = contamination.PassageIndex.build([(1, b"=" * 300), (2, item), (3, b"+-----" * 40)])
+    tracemalloc.start()
+    found = index.search([b"=" * 4_000_000 + item[20:120] + b"=" * 90, b"+-----" * 100_000, b"=" * 60 + say(90)])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sorted(zip(*(column.tolist() for column in found))) == [(0, 1, 0), (0, 2, 0), (1, 3, 0)]
+    assert peak < 500 << 20
+
+
 def test_licence_lines_are_named_and_confirmed(spark):
     rng = random.Random(1)
     filler = [" ".join(words(rng, 12)) for _ in range(200)]

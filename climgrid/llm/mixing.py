@@ -45,8 +45,8 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], share: float) ->
 
 
 def _exact(value: Column) -> Column:
-    """Terms as whole thousandths: their sum is the same in whatever order tasks add them."""
-    return F.sum(F.round(value * 1000).cast("long")) / 1000
+    """Terms as whole thousandths: their sum is the same in whatever order tasks add them, and has room for 10^35 words."""
+    return F.sum(F.round(value * 1000).cast("decimal(38,0)")).cast("double") / 1000
 
 
 def tilts(counts: DataFrame, targets: DataFrame, rounds: int = 40, tolerance: float = 1e-4) -> DataFrame:

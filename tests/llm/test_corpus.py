@@ -1,9 +1,11 @@
 """Source mixing, sharding, URL verdicts and the whole pipeline."""
 
+import math
 import random
 from collections import Counter, defaultdict
 from zlib import crc32
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,6 +66,34 @@ def test_shards_hold_every_row_once(spark):
     assert sorted(map(str, rows)) == sorted(map(str, sharded.collect()))
 
 
+def test_copies_and_rows_without_an_id_spread_over_the_shards(spark):
+    rows = [(i, f"text {i}", "a", "", "") for i in range(1000)] * 2 + [(None, "no id", "a", "", "")] * 500
+    sharded = sharding.shuffle_into_shards(spark.createDataFrame(rows, DOCS), sharding.text_bytes(), bucket_bytes=500).collect()
+    places = defaultdict(list)
+    for r in sharded:
+        places[r.doc_id].append(r.shard)
+    assert set(Counter(places.pop(None))) == set(range(16))
+    assert sum(a == b for a, b in places.values()) == pytest.approx(1000 / 16, abs=30)
+
+
+def test_written_shards_keep_their_order(spark, tmp_path):
+    sharded = sharding.shuffle_into_shards(corpus(spark), sharding.text_bytes(), shards=3, bucket_bytes=20_000).checkpoint()
+    sharding.write_shards(sharded, str(tmp_path / "shards"))
+    back = spark.read.parquet(str(tmp_path / "shards"))
+    assert Counter((r.shard, r.slot, r.doc_id) for r in back.collect()) == Counter((r.shard, r.slot, r.doc_id) for r in sharded.collect())
+    for part in (tmp_path / "shards").glob("shard=*/*.parquet"):
+        slots = pq.read_table(part, partitioning=None)["slot"].to_pylist()
+        assert slots == sorted(slots)
+
+
+def test_tilts_of_ten_billion_documents(spark):
+    counts = spark.createDataFrame([(1, 3_000, 10**10), (1, 10, 10**9), (2, 500, 10**9)], "place int, size long, docs long")
+    targets = spark.createDataFrame([(1, 3 * 10**13 + 10**10, 2e13), (2, 5 * 10**11, 6e11)], "place int, source_size long, target double")
+    tilt = {r.place: r.tilt for r in mixing.tilts(counts, targets).collect()}
+    words = {1: sum(n * s * min(2, math.exp(tilt[1] * s)) for s, n in ((3_000, 10**10), (10, 10**9))), 2: 5e11 * math.exp(500 * tilt[2])}
+    assert words == {1: pytest.approx(2e13, rel=1e-3), 2: pytest.approx(6e11, rel=1e-3)}
+
+
 def test_shard_plan_describes_the_shuffled_texts(spark, sf_small, monkeypatch):
     shuffle = sharding.shuffle_into_shards
     monkeypatch.setattr(sharding, "shuffle_into_shards",

@@ -2,7 +2,7 @@
 
 import pytest
 
-from climgrid.plans import awards, climate, maps, quality, zonal
+from climgrid.plans import awards, climate, maps, pages, quality, trends, zonal
 
 from .conftest import assert_matches_sql
 
@@ -35,6 +35,19 @@ def test_job_matches_reference_sql(spark, sf_medium, job, sql):
     assert_matches_sql(job(spark, sf_medium), sf_medium, sql)
 
 
+#: Statements that compare all pairs, or jobs that store whole tables first.
+HEAVY_CASES = [
+    (awards.recipient_spelling_groups_job, awards.RECIPIENT_SPELLING_GROUPS_SQL),
+    (trends.index_correlation_maps_job, trends.INDEX_CORRELATION_MAPS_SQL),
+    (pages.answer_page_requests, pages.ANSWER_PAGE_REQUESTS_SQL),
+]
+
+
+@pytest.mark.parametrize("job, sql", HEAVY_CASES, ids=[c[0].__name__ for c in HEAVY_CASES])
+def test_heavy_job_matches_reference_sql(spark, sf_small, job, sql):
+    assert_matches_sql(job(spark, sf_small), sf_small, sql)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_flagship_on_small_and_odd_tables(spark, data_root, folder):
     import os

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 from zlib import crc32
 
 import numpy as np
@@ -18,33 +16,61 @@ from climgrid.session import ship_code
 
 UNKNOWN = "unknown"
 SHINGLE = 5
+MIN_WORDS = 4
 SIMILAR = 0.8
 FEATURE_BITS = 18
 _PLAIN = bytes(c if chr(c).isalnum() or c > 127 or c == 10 else 32 for c in range(256)).lower()
 
-#: Sentences by which public licences are granted or named.
-TEMPLATES = {
-    "MIT": ("Released under the MIT License.",
-            "This project is licensed under the terms of the MIT license.",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    "Apache-2.0": ("Licensed under the Apache License, Version 2.0.",
-                   "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
-    "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3.",
-                "it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"),
-    "GPL-2.0": ("This work is licensed under the GNU General Public License, version 2.",),
-    "LGPL-3.0": ("This library is licensed under the GNU Lesser General Public License, version 3.",),
-    "BSD": ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-            "Released under the BSD 3-Clause License."),
+#: Sentences of the standard notices and texts of public licences.
+NOTICES = {
+    "MIT": ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+            "This project is licensed under the terms of the MIT license."),
+    "Apache-2.0": ("you may not use this file except in compliance with the License. You may obtain a copy of the License at",),
+    "GPL-2.0": ("it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License",
+                "it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation"),
+    "GPL-3.0": ("it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License",),
+    "LGPL-2.1": ("it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License",),
+    "LGPL-3.0": ("it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License",),
+    "AGPL-3.0": ("it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License",),
+    "BSD": ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",),
     "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
+    "EPL-2.0": ("are made available under the terms of the Eclipse Public License 2.0 which is available at",
+                "are made available under the terms of the Eclipse Public License v2.0 which accompanies this distribution"),
     "ISC": ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.",
-                     "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",
-                     "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
-    "CC0-1.0": ("To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",),
+    "Zlib": ("This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages",),
+    "CC-BY-4.0": ("This work is licensed under a Creative Commons Attribution 4.0 International License.",),
+    "CC-BY-SA-4.0": ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",),
+    "CC-BY-NC-4.0": ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",),
+    "CC0-1.0": ("To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+                "have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide"),
     "Unlicense": ("This is free and unencumbered software released into the public domain.",),
 }
+#: What follows "licensed under" in a sentence that only names the licence.
+NAMES = {
+    "MIT": ("the MIT License",),
+    "Apache-2.0": ("the Apache License, Version 2.0", "the Apache License 2.0", "the Apache 2.0 License"),
+    "GPL-2.0": ("the GNU General Public License, version 2", "the GNU General Public License v2.0", "the GNU GPL v2"),
+    "GPL-3.0": ("the GNU General Public License, version 3", "the GNU General Public License v3.0", "the GNU GPL v3"),
+    "LGPL-2.1": ("the GNU Lesser General Public License, version 2.1", "the GNU LGPL v2.1"),
+    "LGPL-3.0": ("the GNU Lesser General Public License, version 3", "the GNU LGPL v3"),
+    "AGPL-3.0": ("the GNU Affero General Public License, version 3", "the GNU AGPL v3"),
+    "BSD": ("the BSD License", "the BSD 2-Clause License", "the BSD 3-Clause License"),
+    "MPL-2.0": ("the Mozilla Public License 2.0", "the Mozilla Public License, version 2.0"),
+    "EPL-2.0": ("the Eclipse Public License 2.0", "the Eclipse Public License, version 2.0"),
+    "ISC": ("the ISC License",),
+    "Zlib": ("the zlib License",),
+    "CC-BY-4.0": ("CC BY 4.0",),
+    "CC-BY-SA-4.0": ("CC BY-SA 4.0",),
+    "CC-BY-NC-4.0": ("CC BY-NC 4.0",),
+    "CC0-1.0": ("CC0 1.0", "the CC0 1.0 Universal License"),
+    "Unlicense": ("the Unlicense license",),
+}
+#: Identifiers of the families that have several or another one, as in "SPDX-License-Identifier: MIT".
+IDENTIFIERS = {"BSD": ("BSD-2-Clause", "BSD-3-Clause")}
+TEMPLATES = {
+    family: (*notices, *(f"{verb} under {name}" for name in NAMES[family] for verb in ("licensed", "released", "distributed")),
+             *(f"SPDX-License-Identifier: {name}" for name in IDENTIFIERS.get(family, (family,))))
+    for family, notices in NOTICES.items()}
 
 
 def _words(text: str | bytes) -> list[bytes]:
@@ -58,31 +84,36 @@ def _features(words: list[bytes]) -> np.ndarray:
     return (np.r_[h * np.uint64(0x9E3779B97F4A7C15), pairs] >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)
 
 
-def _shingles(words: list[bytes]) -> dict[bytes, int]:
-    """The runs of 5 words and where they start."""
-    return {b" ".join(words[i:i + SHINGLE]): i for i in range(max(1, len(words) - SHINGLE + 1))}
+def _shingles(words: list[bytes], width: int = SHINGLE) -> dict[bytes, int]:
+    """The runs of ``width`` words and where they start first."""
+    return {b" ".join(words[i:i + width]): i for i in range(len(words) - width, -1, -1)}
+
+
+@dataclass(frozen=True)
+class Template:
+    """The shingles of a sentence; one of four words is a single, shorter shingle."""
+
+    size: int
+    width: int
+    shingles: dict[bytes, int]
+
+    @classmethod
+    def of(cls, text: str) -> Template:
+        words = _words(text)
+        width = min(SHINGLE, len(words))
+        return cls(len(words), width, _shingles(words, width))
 
 
 @dataclass(frozen=True)
 class LicenceModel:
-    """Weights by known feature and family, and the least chance that counts as known."""
+    """Weights by known feature and family, and the least chance that counts as a licence."""
 
     families: tuple[str, ...]
     column: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
     least: float
-    templates: dict[str, list[dict[bytes, int]]]
-
-    @cached_property
-    def holders(self) -> dict[bytes, list[tuple[str, int]]]:
-        """Family and number of the templates that hold each shingle."""
-        found = defaultdict(list)
-        for family, known in self.templates.items():
-            for n, template in enumerate(known):
-                for shingle in template:
-                    found[shingle].append((family, n))
-        return dict(found)
+    templates: dict[str, list[Template]]
 
     def chances(self, words: list[bytes]) -> np.ndarray:
         """Chance of each family and, last, of none of them."""
@@ -91,71 +122,70 @@ class LicenceModel:
         score = np.exp(score - score.max())
         return score / score.sum()
 
-    def confirmed(self, family: str, words: list[bytes]) -> float:
-        """Share of the best template's 5-word shingles that stand in the paragraph."""
-        own = _shingles(words)
-        return max(len(own.keys() & t.keys()) / len(t) for t in self.templates[family])
+    def confirmed(self, family: str, words: list[bytes]) -> tuple[float, int, int]:
+        """Share of the best template's shingles that stand in the words, and where they start and end."""
+        own = {width: _shingles(words, width) for width in {t.width for t in self.templates[family]}}
+        best = 0.0, 0, 0
+        for t in self.templates[family]:
+            at = [own[t.width][shingle] for shingle in t.shingles.keys() & own[t.width].keys()]
+            if at:
+                best = max(best, (len(at) / len(t.shingles), min(at), max(at) + t.width), key=lambda b: (b[0], b[2] - b[1]))
+        return best
+
+    def notices(self, words: list[bytes]) -> Iterator[tuple[int, int, str, float, float]]:
+        """(first word, last word, family, chance, similarity) of the notices in a short run of words.
+
+        The classifier names the family and a template of it has to agree. The
+        notice is then taken out and the rest judged again, until no licence is left.
+        """
+        place = list(range(len(words)))
+        while words:
+            chance = self.chances(words)
+            best = int(chance[:-1].argmax())
+            if 1 - chance[-1] < self.least:
+                return
+            similar, first, end = self.confirmed(self.families[best], words)
+            if similar < SIMILAR:
+                return
+            yield place[first], place[end - 1], self.families[best], float(chance[best]), similar
+            words, place = words[:first] + words[end:], place[:first] + place[end:]
 
     def scan(self, text: bytes) -> list[tuple[int, str, float, float]]:
-        """(line, family, chance, similarity) of the licence notices of a text, by the line they start in."""
+        """(line, family, chance, similarity) of the licence notices of a text, by the line they start in.
+
+        Single lines are judged first, then whole paragraphs, for notices wrapped
+        over line ends. Both are read in overlapping stretches twice as long as the
+        longest template, so a notice that starts in the first half of one stands
+        whole in it; the others are left to the next stretch.
+        Stretches where no four words follow each other as in a template cannot be
+        confirmed and are passed over.
+        """
         plain = text.translate(_PLAIN)
         words = plain.split()
-        if not words:
+        if len(words) < MIN_WORDS:
             return []
-        known = self.column[_features(words)] >= 0
-        hits, pairs = known[:len(words)], known[len(words):]
-        if not hits.any():
+        pairs = self.column[_features(words)[len(words):]] >= 0
+        at = np.flatnonzero(pairs[:-2] & pairs[1:-1] & pairs[2:])
+        if not len(at):
             return []
-        lines = plain.split(b"\n")
-        sizes = np.array([len(line.split()) for line in lines])
-        found = {}
-        for n in np.unique(np.searchsorted(np.cumsum(sizes), np.flatnonzero(hits), side="right")).tolist():
-            own = lines[n].split()
-            chance = self.chances(own)
-            best = int(chance.argmax())
-            if best < len(self.families) and chance[best] >= self.least:
-                similar = self.confirmed(self.families[best], own)
-                if similar >= SIMILAR:
-                    found[n, self.families[best]] = float(chance[best]), similar
-        at = np.flatnonzero(pairs[:-3] & pairs[1:-2] & pairs[2:-1] & pairs[3:])
-        if len(at):
-            for n, family, *scores in self._wrapped(words, at, sizes, found):
-                found.setdefault((n, family), tuple(scores))
-        return [(*place, *scores) for place, scores in sorted(found.items())]
-
-    def _wrapped(self, words: list[bytes], at: np.ndarray, sizes: np.ndarray, found) -> Iterator[tuple[int, str, float, float]]:
-        """Notices that run over line ends, but not over a blank line; ``at`` has the shingles that may be a template's.
-
-        The shingles of a template that follow each other make up one copy of it.
-        The classifier judges the words from where the copy starts to where it
-        ends. Lines already ``found`` to name the family are left out.
-        """
+        sizes = np.array([len(line.split()) for line in plain.split(b"\n")])
         line = np.repeat(np.arange(len(sizes)), sizes)
         paragraph = np.cumsum(sizes == 0)[line]
-        copies: dict[tuple[str, int], list[list[tuple[int, int]]]] = defaultdict(list)
-        for i in at[paragraph[at] == paragraph[at + SHINGLE - 1]].tolist():
-            shingle = b" ".join(words[i:i + SHINGLE])
-            for family, n in self.holders.get(shingle, ()):
-                if (int(line[i]), family) in found:
-                    continue
-                template, own = self.templates[family][n], copies[family, n]
-                place = template[shingle]
-                if (not own or place <= own[-1][-1][1] or i - own[-1][-1][0] > len(template) + SHINGLE
-                        or paragraph[i] != paragraph[own[-1][-1][0]]):
-                    own.append([])
-                own[-1].append((i, place))
-        for (family, n), runs in copies.items():
-            template = self.templates[family][n]
-            for run in runs:
-                similar = len(run) / len(template)
-                (first, skipped), (last, place) = run[0], run[-1]
-                span = np.arange(max(0, first - skipped), min(len(words), last + SHINGLE + max(template.values()) - place))
-                span = span[paragraph[span] == paragraph[first]]
-                if similar >= SIMILAR and line[span[0]] < line[span[-1]]:
-                    chance = self.chances([words[i] for i in span])
-                    best = int(chance.argmax())
-                    if best < len(self.families) and self.families[best] == family and chance[best] >= self.least:
-                        yield int(line[span[0]]), family, float(chance[best]), similar
+        step = max(t.size for known in self.templates.values() for t in known)
+        found: dict[tuple[int, str], tuple[float, float]] = {}
+        for unit in line, paragraph:
+            own = at[(unit[at] == unit[at + MIN_WORDS - 1]) & ~np.isin(line[at], [n for n, _ in found])]
+            last = -1
+            for k in np.unique(np.r_[own // step, np.maximum(own // step - 1, 0)]).tolist():
+                low, high, before = k * step, (k + 2) * step, last
+                for u in np.unique(unit[own[(own >= low) & (own < high)]]).tolist():
+                    start, end = (int(np.searchsorted(unit, u, side)) for side in ("left", "right"))
+                    start, end = max(start, low), min(end, high)
+                    for first, final, family, *scores in self.notices(words[start:end]):
+                        if before < start + first < (k + 1) * step:
+                            found.setdefault((int(line[start + first]), family), tuple(scores))
+                            last = max(last, start + final)
+        return [(*place, *scores) for place, scores in sorted(found.items())]
 
 
 def fit_licences(docs: DataFrame, templates: dict[str, tuple[str, ...]] = TEMPLATES, fit_rows: int = 2_000,
@@ -169,11 +199,12 @@ def fit_licences(docs: DataFrame, templates: dict[str, tuple[str, ...]] = TEMPLA
     counts as a family is the one that at most ``false_share`` of them reach.
     """
     families = tuple(templates)
-    shingles = {f: [_shingles(_words(t)) for t in texts] for f, texts in templates.items()}
+    compared = {f: [Template.of(t) for t in texts] for f, texts in templates.items()}
+    shingles = {s for own in compared.values() for t in own for s in t.shingles}
     random = np.random.default_rng(seed)
     rows = hashed_sample(docs.select("doc_id", F.col("text").cast("string")), "doc_id", fit_rows).select("text").collect()
     paragraphs = [w for (t,) in rows for line in (t or "").split("\n") if (w := _words(line))]
-    other = [w for w in paragraphs if not any(_shingles(w).keys() & s.keys() for known in shingles.values() for s in known)]
+    other = [w for w in paragraphs if shingles.isdisjoint(_shingles(w)) and shingles.isdisjoint(_shingles(w, MIN_WORDS))]
     filler = [w for p in other[:2000] for w in p] or [b"text"]
     examples, targets = [], []
     for k, family in enumerate(families):
@@ -185,7 +216,7 @@ def fit_licences(docs: DataFrame, templates: dict[str, tuple[str, ...]] = TEMPLA
                 examples.append(around[::2] + kept + around[1::2])
                 targets.append(k)
     learned, held = other[::2], other[1::2]
-    examples += learned + [[w] for t in shingles.values() for s in t for g in s for w in g.split()]
+    examples += learned + [[w] for s in shingles for w in s.split()]
     targets += [len(families)] * (len(examples) - len(targets))
 
     column = np.full(1 << FEATURE_BITS, -1, np.int64)
@@ -206,10 +237,10 @@ def fit_licences(docs: DataFrame, templates: dict[str, tuple[str, ...]] = TEMPLA
         error = (chance / chance.sum(axis=1, keepdims=True) - y) * share
         weights -= rate * (x.T @ error + penalty * weights)
         bias -= rate * error.sum(axis=0)
-    model = LicenceModel(families, column, weights, bias, 0.0, shingles)
-    reached = [float(model.chances(w)[:-1].max()) for w in held]
+    model = LicenceModel(families, column, weights, bias, 0.0, compared)
+    reached = [1 - float(model.chances(w)[-1]) for w in held]
     least = max(0.5, float(np.quantile(reached, 1 - false_share))) if reached else 0.5
-    return LicenceModel(families, column, weights, bias, min(least, 0.9), shingles)
+    return LicenceModel(families, column, weights, bias, min(least, 0.9), compared)
 
 
 def licence_paragraphs(docs: DataFrame, model: LicenceModel) -> DataFrame:
@@ -218,7 +249,7 @@ def licence_paragraphs(docs: DataFrame, model: LicenceModel) -> DataFrame:
     Lines are numbered from 0; a notice wrapped over several lines counts for
     the one it starts in. The classifier must give a family its calibrated
     chance, and four fifths of the 5-word shingles of one of the family's
-    templates must stand in the notice. Blank lines, also those with comment
+    templates must stand in the notice (templates of four words: all of it). Blank lines, also those with comment
     signs only, end a notice. Null texts have no lines.
     """
     ship_code()

@@ -128,6 +128,18 @@ def test_vector_links_match_brute_force(spark, bucket_rows):
     assert all(found[v].n_links == 0 and found[v].kept for v in range(2000, 2007))
 
 
+def test_every_length_is_searched_in_double_precision(spark):
+    near = lambda size, angle: [float(np.cos(angle)), float(np.sin(angle))] + [0.0] * (size - 2)
+    edge = float(np.arccos(0.98))
+    rows = [(i, near(8, 0), 0) for i in range(5)] + [(10 + i, near(3, 0), 0) for i in range(3)]
+    rows += [(20, near(3, 0), 1), (21, near(3, edge * (1 - 1e-9)), 1), (30, near(3, 0), 2), (31, near(3, edge * (1 + 1e-9)), 2)]
+    rows += [(40, near(8, 0), 3), (40, near(3, 0), 3), (41, near(3, 0), 3)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int").repartition(3)
+    found = {(r.vec_id, r.n_links, r.component_id) for r in vectors.near_duplicates(table).collect()}
+    assert found == {*((i, 4, 0) for i in range(5)), *((10 + i, 2, 10) for i in range(3)), (20, 1, 20), (21, 1, 20),
+                     (30, 0, 30), (31, 0, 31), (40, 1, 40), (41, 1, 40)}
+
+
 def test_no_vectors(spark):
     table = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert vectors.near_duplicates(table).count() == 0

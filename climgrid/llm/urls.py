@@ -68,10 +68,11 @@ def judge_urls(pages: DataFrame, listed: DataFrame, url: str = "url", otherwise:
     rule and the verdict ``otherwise``. A URL that is null or has no ``://`` has
     neither host nor path.
 
-    Whatever an entry could be that covers a URL is looked up: the last labels of
-    its host and the first characters of its path, for the numbers of labels and
-    characters that the list holds. The Bloom filter turns nearly all of these
-    away where they arise, so few reach the exact join. Equal addresses are
+    Hosts come first: the last labels of a URL's host, for the numbers of labels
+    that the list holds, are looked up among the listed hosts. Then the start of its
+    path is, only in the lengths listed under that host, so a long list costs a URL
+    no more than the entries of its own sites. Before each exact join a Bloom filter
+    turns away nearly all that is not listed, where it arises. Equal addresses are
     judged once, however many pages share them. Existing columns with the four
     names are replaced.
     """
@@ -79,23 +80,30 @@ def judge_urls(pages: DataFrame, listed: DataFrame, url: str = "url", otherwise:
     pages = pages.drop(*({"host", "path", "rule", "verdict"} - {url})).withColumns({"host": host_of(url), "path": path_of(url)})
     listed = (listed.where("rule is not null").groupBy("rule").agg(F.max("verdict").alias("verdict"))
               .withColumn("hash", F.xxhash64("rule")))
-    host = F.regexp_extract("rule", r"(?s)^([^/]*)", 1)
-    shape = listed.agg(F.count(F.lit(1)), F.collect_set(F.size(F.split(host, r"\."))),
-                       F.collect_set(F.length("rule") - F.length(host))).first()
-    table = bloom_filter(listed.select("hash"), shape[0], filter_bytes)
-
-    def may_be_listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            block, bits = _bits(batch.column("hash").to_numpy(), len(table))
-            yield batch.filter(pa.array(((table[block] & bits) == bits).all(axis=1)))
-
-    keys = [F.when(F.length("path") >= n, F.concat(F.substring_index("host", ".", -labels), F.substring("path", 1, n)))
-            for labels in sorted(shape[1]) for n in sorted(shape[2])]
-    addresses = pages.select("host", "path").distinct()
-    lookups = (addresses.select("host", "path", F.explode(F.array_distinct(F.array_compact(F.array(*keys)))).alias("rule"))
-               .withColumn("hash", F.xxhash64("rule"))) if keys else addresses.withColumns(
-                   {"rule": F.lit(""), "hash": F.lit(0).cast("long")}).limit(0)
-    covered = (lookups.mapInArrow(may_be_listed, lookups.schema).drop("hash").join(listed.drop("hash"), "rule")
+    site = F.regexp_extract("rule", r"(?s)^([^/]*)", 1)
+    sites = (listed.groupBy(site.alias("site")).agg(F.collect_set(F.length("rule") - F.length(site)).alias("lengths"))
+             .withColumn("hash", F.xxhash64("site")))
+    n_sites, depths = sites.agg(F.count(F.lit(1)), F.collect_set(F.size(F.split("site", r"\.")))).first()
+
+    def possible(lookups: DataFrame, key: str, hashes: DataFrame, n: int) -> DataFrame:
+        """Lookups that the filter over ``hashes`` can't turn away."""
+        table = bloom_filter(hashes.select("hash"), n, filter_bytes // 2)
+
+        def may_be_listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                block, bits = _bits(batch.column("hash").to_numpy(), len(table))
+                yield batch.filter(pa.array(((table[block] & bits) == bits).all(axis=1)))
+
+        hashed = lookups.withColumn("hash", F.xxhash64(key))
+        return hashed.mapInArrow(may_be_listed, hashed.schema).drop("hash")
+
+    endings = F.array_distinct(F.array(*(F.substring_index("host", ".", -n) for n in sorted(depths) or [1])))
+    under = (possible(pages.select("host", "path").distinct().select("host", "path", F.explode(endings).alias("site")), "site", sites, n_sites)
+             .join(sites.drop("hash"), "site"))
+    starts = F.transform(F.filter("lengths", lambda n: n <= F.length("path")),
+                         lambda n: F.concat("site", F.substring(F.col("path"), F.lit(1), n)))
+    lookups = possible(under.select("host", "path", F.explode(starts).alias("rule")), "rule", listed, listed.count())
+    covered = (lookups.join(listed.drop("hash"), "rule")
                .groupBy("host", "path").agg(F.max(F.struct(F.length("rule").alias("n"), "rule", "verdict")).alias("best"))
                .select("host", "path", "best.rule", "best.verdict"))
     return pages.join(covered, ["host", "path"], "left").withColumn("verdict", F.coalesce("verdict", F.lit(otherwise)))

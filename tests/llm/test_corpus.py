@@ -137,6 +137,23 @@ def test_longest_listed_url_decides(spark):
     assert {r.verdict for r in urls.judge_urls(pages, listed.limit(0)).collect()} == {"allow"}
 
 
+def test_verdicts_match_a_search_through_the_whole_list(spark):
+    rng = random.Random(5)
+    hosts = [".".join(rng.choice("abc") for _ in range(rng.randint(1, 4))) for _ in range(40)]
+    paths = ["/" + "".join(rng.choice("xy/") for _ in range(rng.randint(0, 5))) for _ in range(40)]
+    rules = {rng.choice(hosts) + rng.choice([*paths, ""]): rng.choice(["allow", "block"]) for _ in range(60)}
+    places = [(rng.choice(hosts), rng.choice([*paths, ""])) for _ in range(400)]
+
+    def judged(host, path):
+        fits = [r for r in rules if f".{host}".endswith("." + r.partition("/")[0]) and path.startswith(r[len(r.partition("/")[0]):])]
+        best = max(fits, key=lambda r: (len(r), r), default=None)
+        return best, rules.get(best, "allow")
+
+    pages = spark.createDataFrame([(i, f"http://{h}{p}?q#f") for i, (h, p) in enumerate(places)], "page_id long, url string")
+    found = urls.judge_urls(pages, spark.createDataFrame(list(rules.items()), "rule string, verdict string")).collect()
+    assert {r.page_id: (r.rule, r.verdict) for r in found} == {i: judged(*place) for i, place in enumerate(places)}
+
+
 def test_pipeline_stages_take_effect(spark, sf_small):
     docs = spark.read.parquet(f"{sf_small}/documents.parquet")
     left = docs

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from climgrid.operators.components import connected_components
 
-__all__ = ["connected_components", "split_large_buckets", "star_links"]
+__all__ = ["connected_components", "split_large_buckets", "star_links", "whole_cells"]
 
 
 def star_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -50,3 +53,17 @@ def split_large_buckets(members: DataFrame, bucket: str, member: str, limit: int
             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
             .withColumn("cell", F.xxhash64(bucket, F.least("part", "other"), F.greatest("part", "other")))
             .drop("parts"))
+
+
+def whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Regroup rows sorted by ``cell`` so that no cell is cut."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        cells = batch.column("cell").to_numpy()
+        cut = int(np.searchsorted(cells, cells[-1])) if len(cells) else 0
+        if cut or held and len(cells) and held[-1].column("cell")[-1].as_py() != cells[0]:
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+            held = []
+        held.append(batch.slice(cut))
+    if held:
+        yield pa.Table.from_batches(held)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from climgrid.llm.components import connected_components, split_large_buckets, star_links
+from climgrid.llm.components import connected_components, split_large_buckets, star_links, whole_cells
 from climgrid.session import checkpoint_root, ship_code
 
 HASH_SEED = 42
@@ -83,8 +83,8 @@ def link_fingerprints(prints: DataFrame, max_bits: int = 3, bucket_rows: int = 2
     differ in at most three bits, one half differs in at most one. Each half's
     table holds its exact value; the lookups are the exact value and the ball of
     values with one zero bit set (of two halves one bit apart, one reaches the
-    other so). Whatever meets in a table is compared in full, inside the task,
-    and leaves it as a spanning star. Links between all near values are kept by
+    other so). Whatever meets in a table is compared in full, a few whole buckets
+    at a time, and leaves the task as spanning stars. Links between all near values are kept by
     way of others, never listed pair by pair.
     """
     if not 0 <= max_bits <= 3:
@@ -105,12 +105,12 @@ def link_fingerprints(prints: DataFrame, max_bits: int = 3, bucket_rows: int = 2
     cells = split_large_buckets(table, "bucket", "fingerprint", bucket_rows)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [[c.to_numpy(zero_copy_only=False) for c in batch.columns] for batch in batches if batch.num_rows]
-        if parts:
-            a, b = _linked(*(np.concatenate(c) for c in zip(*parts)), max_bits)
-            yield pa.record_batch([pa.array(a), pa.array(b)], ["a", "b"])
+        for rows in filter(len, whole_cells(batches)):
+            a, b = _linked(*(rows[c].to_numpy() for c in ("cell", "fingerprint", "exact")), max_bits)
+            if len(a):
+                yield pa.record_batch([pa.array(a), pa.array(b)], ["a", "b"])
 
-    return (cells.select("cell", "fingerprint", "exact").repartition("cell")
+    return (cells.select("cell", "fingerprint", "exact").repartition("cell").sortWithinPartitions("cell")
             .mapInArrow(compare, "a long, b long"))
 
 

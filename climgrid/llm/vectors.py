@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from climgrid.llm.components import connected_components, split_large_buckets, star_links
+from climgrid.llm.components import connected_components, split_large_buckets, star_links, whole_cells
 from climgrid.llm.rows import hashed_sample
 from climgrid.session import checkpoint_root, ship_code
 
@@ -43,20 +43,6 @@ def fit_rotation(sample: np.ndarray, rounds: int = 50, seed: int = 7) -> tuple[n
     return mean, projection @ rotation
 
 
-def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Regroup rows sorted by ``cell`` so that no cell is cut."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        cells = batch.column("cell").to_numpy()
-        cut = int(np.searchsorted(cells, cells[-1])) if len(cells) else 0
-        if cut or held and len(cells) and held[-1].column("cell")[-1].as_py() != cells[0]:
-            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
-            held = []
-        held.append(batch.slice(cut))
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def _cell_links(rows: pa.Table, threshold: float, kind: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(a, b, n) of whole cells: stars that join linked vectors, with n = 0, and with a = b the links of each."""
     cells, ids, weights, tables, codes, parts, others = (
@@ -110,7 +96,7 @@ def _links(good: DataFrame, distinct: DataFrame, size: int, threshold: float, fi
                                   ["vec_id", "label", "copies", "code", "vector"])
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _whole_cells(batches):
+        for rows in whole_cells(batches):
             if len(rows):
                 yield pa.record_batch(list(map(pa.array, _cell_links(rows, threshold, kind))), ["a", "b", "n"])
 

@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from climgrid.functions.grid import EPOCH_YEAR, month_index
 from climgrid.operators.anomaly import in_years
 from climgrid.session import checkpoint_root, ship_code
 
@@ -42,18 +43,40 @@ class EofResult:
 
 
 def _anomaly_matrix(values: np.ndarray, latitudes: np.ndarray, calendar: np.ndarray) -> np.ndarray:
-    """Rows of monthly values -> weighted anomalies (calendar-month means removed)."""
-    x = values.astype("float64", copy=True)
+    """Rows of monthly values -> weighted anomalies (calendar-month means removed); NaN, a missing value, gives zero."""
+    known = ~np.isnan(values)
+    x = np.where(known, values, 0.0)
     for m in np.unique(calendar):
         idx = calendar == m
-        x[:, idx] -= x[:, idx].mean(axis=1, keepdims=True)
+        x[:, idx] -= x[:, idx].sum(axis=1, keepdims=True) / np.maximum(known[:, idx].sum(axis=1, keepdims=True), 1)
+    x[~known] = 0.0
     weight = np.sqrt(np.clip(np.cos(np.radians(latitudes)), 0.0, None))
     return x * weight[:, None]
 
 
-def cell_series(resolved: DataFrame, variable: str, years: tuple[int, int]) -> tuple[DataFrame, list]:
+def _over_all_months(series: DataFrame, months: list) -> DataFrame:
+    """Each cell's series as one value per month, NaN where it has none."""
+    ship_code()
+    places = np.array([12 * (d.year - EPOCH_YEAR) + d.month - 1 for d in months])
+
+    def lay_out(batches):
+        for pdf in batches:
+            values = np.full((len(pdf), len(places)), np.nan)
+            for row, at, known in zip(values, pdf["at"], pdf["known"]):
+                row[np.searchsorted(places, at)] = known
+            yield pd.DataFrame({"latitude": pdf["latitude"], "longitude": pdf["longitude"], "values": list(values)})
+
+    known = F.filter("s", lambda m: m["v"].isNotNull())
+    return (series.select("latitude", "longitude", F.transform(known, lambda m: month_index(m["date"])).alias("at"),
+                          F.transform(known, lambda m: m["v"]).alias("known"))
+            .mapInPandas(lay_out, "latitude double, longitude double, values array<double>"))
+
+
+def cell_series(resolved: DataFrame, variable: str, years: tuple[int, int], gaps: bool = False) -> tuple[DataFrame, list]:
     """Cells holding a non-NULL value in every month of the span, with their series.
 
+    With ``gaps``, cells that hold any value at all, and NaN for months without.
+
     Returns (cells, months): ``cells`` has latitude, longitude and ``values``
     (array in month order); ``months`` is the sorted list of the span's months,
     a list bounded by twelve times the span's length.
@@ -63,6 +86,8 @@ def cell_series(resolved: DataFrame, variable: str, years: tuple[int, int]) -> t
               .agg(F.count(variable).alias("n"), F.array_sort(F.collect_list(F.struct("date", F.col(variable).alias("v")))).alias("s"))
               .checkpoint())
     months = sorted(r["date"] for r in series.select(F.explode("s.date").alias("date")).distinct().collect())
+    if gaps:
+        return _over_all_months(series.where("n > 0"), months), months
     cells = (series.where(F.col("n") == F.lit(len(months)))
              .select("latitude", "longitude", F.col("s.v").alias("values")))
     return cells, months
@@ -93,9 +118,12 @@ def gram_matrix(cells: DataFrame, months: list) -> np.ndarray:
     return g
 
 
-def eof_modes(resolved: DataFrame, variable: str, years: tuple[int, int], k: int) -> EofResult:
-    """Leading ``k`` modes (fewer when fewer non-zero eigenvalues exist)."""
-    cells, months = cell_series(resolved, variable, years)
+def eof_modes(resolved: DataFrame, variable: str, years: tuple[int, int], k: int, gaps: bool = False) -> EofResult:
+    """Leading ``k`` modes (fewer when fewer non-zero eigenvalues exist).
+
+    With ``gaps``, every cell that has data counts, a missing month as no anomaly.
+    """
+    cells, months = cell_series(resolved, variable, years, gaps)
     if not months:
         return EofResult([], np.zeros(0), 0.0, np.zeros((0, 0)), cells)
     g = gram_matrix(cells, months)

@@ -3,8 +3,10 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
-from climgrid.operators.resolve import resolve_pressure, resolve_surface, zonal_means
+from climgrid.functions.grid import SURFACE_VARIABLES
+from climgrid.operators.resolve import resolve_pressure, resolve_surface, resolve_surface_months, zonal_means
 
 FILL = 9.969209968386869e36
 SCHEMA = ("latitude double, longitude double, time timestamp_ntz, t2m double, tp double, "
@@ -67,3 +69,22 @@ def test_month_filter_pushes_time_range_into_scan(spark, sf_small):
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in text and "GreaterThanOrEqual(time" in text and "LessThan(time" in text
     assert "ReadSchema: struct<latitude:double,longitude:double,time:timestamp_ntz,t2m:double," in text
+
+
+def _made_up_rows(spark):
+    """Two objects over six cells and five months, invented for the tests."""
+    schema = "latitude double, longitude double, time timestamp_ntz, t2m double, source_file string, landed_at timestamp_ntz"
+    return spark.createDataFrame([(float(c), 0.0, dt.datetime(1990, m, 1), float(c * m + o), f"object {o}", dt.datetime(2000, 1, 1 + o))
+                                  for c in range(6) for m in range(1, 6) for o in range(2)], schema)
+
+
+def test_cells_are_dealt_to_all_tasks_of_a_shuffle(spark):
+    resolved = resolve_surface(_made_up_rows(spark), ("t2m",))
+    assert resolved.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_resolved_months_stay_whole_for_storing(spark):
+    rows = _made_up_rows(spark).withColumns({v: F.col("t2m") for v in SURFACE_VARIABLES if v != "t2m"})
+    months = resolve_surface_months(rows)
+    assert months.select("date", F.spark_partition_id()).distinct().count() == 5
+    assert sorted(map(tuple, months.collect())) == sorted(map(tuple, resolve_surface(rows).collect()))

@@ -49,24 +49,28 @@ def similar_forms(forms: DataFrame, threshold: float) -> DataFrame:
     at least threshold * n of them, so one of the n - threshold * n + 1 rarest is
     among them, for either side. A partner has between threshold * n and
     n / threshold pieces. A pair counts where it meets at the first piece that
-    both of these short lists hold.
+    both of these short lists hold. No more than that piece and those after it can
+    be shared, which rules out most pairs that meet late, at common pieces, before
+    their pieces are compared.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     least = lambda n: F.ceil(n * threshold - ROUNDING).cast("int")
+    enough = lambda shared: shared / (F.col("size") + F.col("size_b") - shared) >= threshold
     size = F.size("pieces")
     listed = rarest_first(forms).select("form", "pieces", size.alias("size"), F.slice("pieces", F.lit(1), size - least(size) + 1).alias("rare"))
     listed = listed.checkpoint()
     short = listed.select(F.col("form").alias("a"), F.col("pieces").alias("pieces_a"), F.col("rare").alias("rare_a"),
-                          F.col("size").alias("size"), F.explode("rare").alias("piece"))
+                          F.col("size").alias("size"), F.posexplode("rare").alias("at", "piece"))
     long = (listed.select(F.col("form").alias("b"), F.col("pieces").alias("pieces_b"), F.col("rare").alias("rare_b"),
-                          F.col("size").alias("size_b"), F.explode("rare").alias("piece"))
-            .withColumn("size", F.explode(F.sequence(F.greatest(F.lit(1), least(F.col("size_b"))), "size_b"))))
-    shared = F.size(F.array_intersect("pieces_a", "pieces_b"))
-    alike = shared / (F.col("size") + F.col("size_b") - shared) >= threshold
+                          F.col("size").alias("size_b"), F.posexplode("rare").alias("at_b", "piece"))
+            .withColumn("size", F.explode(F.sequence(F.greatest(F.lit(1), least(F.col("size_b"))), "size_b")))
+            .where(enough(F.col("size_b") - F.col("at_b"))))
+    alike = enough(F.size(F.array_intersect("pieces_a", "pieces_b")))
+    possible = enough(F.col("size") - F.col("at"))
     once = (F.col("size") < F.col("size_b")) | (F.col("a") < F.col("b"))
     first = F.col("piece") == F.element_at(F.array_intersect("rare_a", "rare_b"), 1)
-    return (short.join(long, ["piece", "size"]).where(once & first & alike)
+    return (short.join(long, ["piece", "size"]).where(possible & once & first & alike)
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
 
 

@@ -3,8 +3,10 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from climgrid.operators import spelling
+from climgrid.operators.components import smallest_relatives
 
 SCHEMA = "recipient_name string, other int"
 
@@ -67,3 +69,16 @@ def test_names_before_and_after(spark):
 
 def test_no_names(spark):
     assert spelling.spelling_groups(spark.createDataFrame([(None, 1)], SCHEMA)).count() == 0
+
+
+def test_links_are_found_once(spark):
+    found = spark.sparkContext.accumulator(0)
+
+    def seen(a):
+        found.add(1)
+        return a
+
+    links = spark.createDataFrame([("b", "a"), ("c", "b"), ("e", "d")], "a string, b string").coalesce(1)
+    links = links.select(F.udf(seen, "string").asNondeterministic()("a").alias("a"), "b")
+    assert sorted(map(tuple, smallest_relatives(links).collect())) == [("a", "a"), ("b", "a"), ("c", "a"), ("d", "d"), ("e", "d")]
+    assert found.value == 3

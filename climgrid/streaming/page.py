@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from climgrid.functions.grid import SURFACE_VARIABLES
 from climgrid.operators.anomaly import month_anomalies
 from climgrid.operators.quality import violations
-from climgrid.operators.resolve import SURFACE_KEYS, resolve_pressure, resolve_surface, zonal_means
+from climgrid.operators.resolve import SURFACE_KEYS, resolve_pressure, resolve_surface_months, zonal_means
 from climgrid.sources.lake import read_listed_months, write_partitioned
 from climgrid.streaming.landing import file_by_month, rebuild_from
 from climgrid.streaming.refresh import PRESSURE_LANDED_SCHEMA, SURFACE_LANDED_SCHEMA, run_available
@@ -62,7 +62,8 @@ def refresh_page(spark: SparkSession, surface_arrivals: str, pressure_arrivals:
         judged = batch.withColumn("reasons", violations(batch, variables=()))
         write_partitioned(judged.where(F.size("reasons") > 0).withColumn("batch", F.lit(batch_id)), store.set_aside, ["batch"])
         months = file_by_month(judged.where(F.size("reasons") == 0).drop("reasons"), batch_id, store.surface_landing)
-        rebuild_from(batch.sparkSession, store.surface_landing, SURFACE_LANDED_SCHEMA, months, store.surface, resolve_surface)
+        rebuild_from(batch.sparkSession, store.surface_landing, SURFACE_LANDED_SCHEMA, months, store.surface, resolve_surface_months,
+                     gathered=True)
 
     def take_pressure(batch: DataFrame, batch_id: int) -> None:
         months = file_by_month(batch, batch_id, store.pressure_landing)

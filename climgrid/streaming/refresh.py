@@ -19,7 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from climgrid.functions.grid import date_of
-from climgrid.operators.resolve import in_ranges, month_span, resolve_pressure, resolve_surface, zonal_means
+from climgrid.operators.resolve import in_ranges, month_span, resolve_pressure, resolve_surface_months, zonal_means
 from climgrid.sources.lake import write_months
 
 SURFACE_LANDED_SCHEMA = (
@@ -31,15 +31,16 @@ PRESSURE_LANDED_SCHEMA = (
 
 
 def rebuild_months(batch: DataFrame, landing: DataFrame, target_path: str,
-                   resolve: Callable[[DataFrame], DataFrame]) -> int:
+                   resolve: Callable[[DataFrame], DataFrame], gathered: bool = False) -> int:
     """Resolve the months that a batch touches from all landed rows and replace them in the target.
 
     The months become ``time`` ranges that are pushed into the scan of the
-    landing folder. Returns the number of months rewritten.
+    landing folder. With ``gathered``, ``resolve`` leaves each month in few tasks,
+    which write it where it is. Returns the number of months rewritten.
     """
     touched = batch.where("time is not null").select(date_of("time").alias("date")).distinct().collect()
     if touched:
-        write_months(resolve(landing.where(in_ranges([month_span(r["date"]) for r in touched]))), target_path)
+        write_months(resolve(landing.where(in_ranges([month_span(r["date"]) for r in touched]))), target_path, gathered=gathered)
     return len(touched)
 
 
@@ -55,9 +56,9 @@ def run_available(spark: SparkSession, arrivals: str, schema: str, checkpoint: s
 
 
 def _run(spark: SparkSession, landing: str, schema: str, target: str, checkpoint: str,
-         resolve: Callable[[DataFrame], DataFrame], max_files_per_trigger: int | None) -> None:
+         resolve: Callable[[DataFrame], DataFrame], max_files_per_trigger: int | None, gathered: bool = False) -> None:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rebuild_months(batch, batch.sparkSession.read.schema(schema).parquet(landing), target, resolve)
+        rebuild_months(batch, batch.sparkSession.read.schema(schema).parquet(landing), target, resolve, gathered)
 
     run_available(spark, landing, schema, checkpoint, handle, max_files_per_trigger)
 
@@ -65,7 +66,7 @@ def _run(spark: SparkSession, landing: str, schema: str, target: str, checkpoint
 def refresh_surface_monthly(spark: SparkSession, landing: str, target: str, checkpoint: str,
                             max_files_per_trigger: int | None = None) -> None:
     """Process every newly landed surface file into the monthly surface table, then stop."""
-    _run(spark, landing, SURFACE_LANDED_SCHEMA, target, checkpoint, resolve_surface, max_files_per_trigger)
+    _run(spark, landing, SURFACE_LANDED_SCHEMA, target, checkpoint, resolve_surface_months, max_files_per_trigger, gathered=True)
 
 
 def refresh_zonal_means_monthly(spark: SparkSession, landing: str, target: str, checkpoint: str,

@@ -90,9 +90,12 @@ def append_month(df: DataFrame, path: str, month: dt.date, date_col: str = "date
     """Store the rows of one ``month`` in its folder of a table, replacing what the folder held.
 
     A row of any other month stops the job. The folder is written directly,
-    without staging other partitions.
+    without staging other partitions; rows that come from one file are written where they are read.
     """
+    name = month.isoformat()[:7]
     folder = f"{path.rstrip('/')}/year={month.year}/month={month.month}"
-    own = (F.year(date_col) == month.year) & (F.month(date_col) == month.month)
-    stray = F.raise_error(F.concat(F.lit(f"a row outside {month:%Y-%m}: "), F.coalesce(F.col(date_col).cast("string"), F.lit("NULL"))))
-    df.where(F.when(own, F.lit(True)).otherwise(stray)).hint("rebalance").write.mode("overwrite").parquet(folder)
+    # compared as text, a month is no part of the code that Spark compiles, which then serves every load
+    own = F.date_format(date_col, "yyyy-MM") == name
+    stray = F.raise_error(F.concat(F.lit(f"a row outside {name}: "), F.coalesce(F.col(date_col).cast("string"), F.lit("NULL"))))
+    rows = df.where(F.when(own, F.lit(True)).otherwise(stray))
+    (rows if len(df.inputFiles()) == 1 else rows.hint("rebalance")).write.mode("overwrite").parquet(folder)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from climgrid.functions.grid import SURFACE_VARIABLES
-from climgrid.operators.resolve import resolve_pressure, resolve_surface, resolve_surface_months, zonal_means
+from climgrid.operators.resolve import by_month, resolve_pressure, resolve_surface, resolve_surface_months, zonal_means
 
 FILL = 9.969209968386869e36
 SCHEMA = ("latitude double, longitude double, time timestamp_ntz, t2m double, tp double, "
@@ -83,6 +83,14 @@ def test_cells_are_dealt_to_all_tasks_of_a_shuffle(spark):
     assert resolved.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@pytest.mark.parametrize("resolve", [lambda rows: resolve_surface(rows, ("t2m",)), lambda rows: resolve_surface(rows, ("t2m",), spread=by_month(1))])
+def test_more_rows_get_more_tasks(spark, monkeypatch, resolve):
+    monkeypatch.setattr("climgrid.operators.resolve.ROWS_PER_TASK", 3)
+    resolved = resolve(_made_up_rows(spark))
+    assert resolved.rdd.getNumPartitions() == 20
+    assert resolved.count() == 30
+
+
 def test_resolved_months_stay_whole_for_storing(spark):
     rows = _made_up_rows(spark).withColumns({v: F.col("t2m") for v in SURFACE_VARIABLES if v != "t2m"})
     months = resolve_surface_months(rows)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from climgrid.functions.grid import PRESSURE_VARIABLES, SURFACE_VARIABLES
 from climgrid.operators import correlation, trend
-from climgrid.operators.resolve import resolve_pressure, year_bounds
+from climgrid.operators.resolve import by_cell, resolve_pressure, year_bounds
 from climgrid.plans.climate import resolved_surface
 from climgrid.plans.sql import RESOLVED_PRESSURE_SQL, WRAPPED_LONGITUDE_SQL, with_surface
 from climgrid.session import scratch_path
@@ -62,8 +62,10 @@ def index_correlation_maps_job(spark: SparkSession, folder: str, variable: str =
                                longitudes=(150.0, 270.0), years=(1979, 2020), lags=(0, 3, 6)) -> DataFrame:
     """Correlate the mean anomaly of a box of ocean with every surface variable's anomalies in every cell, months later."""
     start, end = year_bounds(years)
-    index = correlation.box_index(resolved_surface(spark, folder, [variable], start, end), variable, latitudes, longitudes)
-    return correlation.lagged_correlations(resolved_surface(spark, folder, SURFACE_VARIABLES, start, end), SURFACE_VARIABLES, index, lags)
+    ocean = resolved_surface(spark, folder, [variable], start, end, spread=by_cell)
+    index = correlation.box_index(ocean, variable, latitudes, longitudes)
+    resolved = resolved_surface(spark, folder, SURFACE_VARIABLES, start, end, spread=by_cell)
+    return correlation.lagged_correlations(resolved, SURFACE_VARIABLES, index, lags)
 
 
 # The mean sst anomaly of the tropical Pacific against every cell's anomalies 0, 3 and 6 months later.

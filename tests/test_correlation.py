@@ -6,6 +6,8 @@ import numpy as np
 import pytest
 
 from climgrid.operators import correlation
+from climgrid.operators.resolve import by_cell, resolve_surface
+from climgrid.streaming.refresh import SURFACE_LANDED_SCHEMA
 
 SCHEMA = "latitude double, longitude double, date date, sst double, t2m double"
 MONTHS = [dt.date(2000 + i // 12, i % 12 + 1, 1) for i in range(60)]
@@ -68,3 +70,31 @@ def test_constant_series_and_few_months_have_no_correlation(spark):
     assert found["t2m", 0, 0.0, -160.0] == (60, None)
     assert found["t2m", 0, 50.0, 10.0] == (2, None)
     assert found["sst", 0, 0.0, -160.0] == (60, pytest.approx(1))
+
+
+def landed(spark, rows):
+    """Made-up landed rows of (latitude, longitude, month, sst, t2m), each of them twice."""
+    full = [(a, b, dt.datetime(day.year, day.month, 1), None, None, None, t2m, None, sst, None, None, "made up", dt.datetime(2021, 1, 1))
+            for a, b, day, sst, t2m in rows]
+    return spark.createDataFrame(full * 2, SURFACE_LANDED_SCHEMA)
+
+
+def test_rows_spread_by_cell_move_once_and_give_the_same_maps(spark):
+    rows = made_up_rows()
+    # one cell lies on the equator and on its negative zero, another has no latitude
+    rows += [(-0.0 if i % 2 else 0.0, 90.0, day, None, 280.0 + i * i % 11) for i, day in enumerate(MONTHS)]
+    rows += [(None, 90.0, day, None, 280.0 + i * i % 13) for i, day in enumerate(MONTHS)]
+
+    def found(**spread):
+        resolved = resolve_surface(landed(spark, rows), ["sst", "t2m"], **spread)
+        index = correlation.box_index(resolved, "sst", (-30, 30), (150, 270)).localCheckpoint()
+        return correlation.lagged_correlations(resolved, ["sst", "t2m"], index, (0, 3))
+
+    maps = [{tuple(r)[:4]: (r.n_months, r.r) for r in df.collect()} for df in (found(), found(spread=by_cell))]
+    assert len(maps[0]) == 2 * 2 * (len(CELLS) + 2) and maps[0]["t2m", 0, 0.0, 90.0][0] > len(MONTHS) / 2
+    assert maps[1].keys() == maps[0].keys()
+    for key, (n, r) in maps[0].items():
+        assert maps[1][key] == (n, r if r is None else pytest.approx(r, abs=1e-9))
+    plan = found(spread=by_cell)._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "date" not in line]
+    assert len(moved) == 1 and "cell" in moved[0]

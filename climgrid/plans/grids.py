@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from climgrid.functions.grid import SURFACE_VARIABLES
-from climgrid.operators.regrid import regrid
+from climgrid.operators.regrid import by_block, regrid
 from climgrid.operators.resolve import clustered, resolve_pressure
 from climgrid.operators.tropopause import tropopause
 from climgrid.plans.climate import resolved_surface
@@ -15,7 +15,7 @@ from climgrid.sources.tables import pressure_landed
 
 def regrid_surface_job(spark: SparkSession, folder: str, step: float = 2.5) -> DataFrame:
     """Every surface variable in boxes of ``step`` degrees, for comparison with coarser data sets."""
-    return regrid(resolved_surface(spark, folder), SURFACE_VARIABLES, step)
+    return regrid(resolved_surface(spark, folder, spread=by_block(step)), SURFACE_VARIABLES, step)
 
 
 # Boxes of 2.5 degrees joined with the cells of half a degree that overlap them; a cell may also stand a turn further east or west.

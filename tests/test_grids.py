@@ -6,9 +6,11 @@ import random
 
 import pytest
 
-from climgrid.operators.regrid import regrid
+from climgrid.operators.regrid import by_block, regrid
+from climgrid.operators.resolve import resolve_surface
 from climgrid.operators.tropopause import GRAVITY, tropopause
 from climgrid.plans import grids
+from climgrid.streaming.refresh import SURFACE_LANDED_SCHEMA
 
 from .conftest import assert_matches_sql
 
@@ -68,3 +70,20 @@ def test_regrid_keeps_constants_and_sums(spark):
 def test_resolving_and_comparing_levels_share_one_exchange(spark, sf_small):
     plan = grids.tropopause_height_job(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange ") == 1
+
+
+def test_rows_spread_by_block_move_once_and_give_the_same_boxes(spark):
+    # made-up rows, each landed twice: poles, both sides of longitude 0, edges of boxes and blocks, no latitude, no longitude, no value
+    places = [(a, b) for a in (-90.0, -60.0, -0.0, 0.5, 1.0, 30.0, 90.0, None) for b in (0.0, 0.5, 29.8, 30.0, 180.0, 359.9, None)]
+    rows = [(a, b, dt.datetime(2000, month, 1), None, None, None, None if n % 5 == 0 else 270.0 + n, None, None, None, None, "made up",
+             dt.datetime(2021, 1, 1)) for n, (a, b) in enumerate(places) for month in (1, 2)]
+    landed = spark.createDataFrame(rows * 2, SURFACE_LANDED_SCHEMA)
+
+    for step in (2.5, 20.0, 180.0):
+        boxes = [regrid(resolve_surface(landed, ["t2m"], **spread), ["t2m"], step) for spread in ({}, {"spread": by_block(step)})]
+        plain, dealt = ({tuple(r)[:4]: (r.value, r.coverage) for r in df.collect()} for df in boxes)
+        assert boxes[1].count() == len(dealt) and dealt.keys() == plain.keys() and plain
+        for key, (value, coverage) in plain.items():
+            assert dealt[key] == (value if value is None else pytest.approx(value), pytest.approx(coverage))
+    plan = boxes[1]._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert plan.count("Exchange hashpartitioning") == 1

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from climgrid.operators.resolve import ROWS_PER_TASK, resolving_tasks
+from climgrid.operators.resolve import resolving_tasks
 
 #: Degrees that a block of boxes spans at least.
 BLOCK = 30.0
@@ -58,7 +58,7 @@ def by_block(step: float = 2.5, reach: float = 0.25) -> Callable[[DataFrame], Da
         dealt = (rows.withColumn("block_row", F.explode(F.sequence(*(F.floor(n / boxes) for n in own_rows))))
                  .withColumn("block_column", F.explode(F.sequence(*(F.floor(n / boxes) for n in own_columns))))
                  .withColumn("block_column", F.pmod("block_column", F.lit(around // boxes))))
-        return dealt.repartition(resolving_tasks(rows, ROWS_PER_TASK // 5), "date", "block_row", "block_column")
+        return dealt.repartition(resolving_tasks(rows, times=5), "date", "block_row", "block_column")
 
     return spread
 
